@@ -48,9 +48,9 @@ def code_names(codes: DataFrame) -> DataFrame:
 
 def name_codes(df: DataFrame, names: DataFrame, code_col: str, name_col: str) -> DataFrame:
     """Map a code column to its industry name; an unknown code keeps the code as its name."""
-    n = small(names).alias(f"n_{code_col}")
-    joined = df.join(n, df[code_col] == n["code"], "left")
-    return joined.withColumn(name_col, F.coalesce(n["name"], df[code_col])).drop("code", "name")
+    n = small(names.select(F.col("code").alias(code_col), F.col("name").alias(f"_{name_col}")))
+    joined = df.join(n, code_col, "left")
+    return joined.withColumn(name_col, F.coalesce(F.col(f"_{name_col}"), F.col(code_col))).drop(f"_{name_col}")
 
 
 def industry_weights(mapped: DataFrame, names: DataFrame) -> DataFrame:

@@ -1,0 +1,2 @@
+INDUSTRY_ALLOCATION_SQL = ""
+INDUSTRY_CONCENTRATION_SQL = ""

@@ -73,10 +73,20 @@ class KeyedTable:
         return df.select("*", *[e.alias(n) for n, e in self.partitions.items()])
 
     def _write(self, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partitions.keys()).parquet(self.path))
+        if self.partitions:
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*self.partitions.keys()).parquet(self.path))
+        else:
+            # an unpartitioned table is rewritten whole: cut the lineage to the old files first
+            df.checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
+
+    def upsert(self, new: DataFrame, replace_groups: DataFrame | None = None) -> None:
+        """Merge ``new`` into the table.
 
-    def upsert(self, new: DataFrame, replace_groups: list[str] | None = None) -> None:
+        With ``replace_groups`` (distinct group rows, e.g. ``date, unit_id``), every
+        stored row of those groups is removed first, whether or not ``new`` has rows
+        for the group; the partition columns must derive from the group columns.
+        """
         if self.version_col:
             new = self._latest_per_key(new)
         columns = new.columns
@@ -86,10 +96,13 @@ class KeyedTable:
             self._write(new)
             return
         stored = self.spark.read.parquet(self.path).select(*columns, *parts)
-        stored = stored.join(F.broadcast(new.select(*parts).distinct()), parts, "left_semi")
-        if replace_groups:
-            groups = new.select(*replace_groups).distinct()
-            merged = stored.join(groups, replace_groups, "left_anti").unionByName(new)
+        touched = new.select(*parts)
+        if replace_groups is not None:
+            touched = touched.unionByName(self._tag(replace_groups).select(*parts))
+        if parts:
+            stored = stored.join(F.broadcast(touched.distinct()), parts, "left_semi")
+        if replace_groups is not None:
+            merged = stored.join(replace_groups, replace_groups.columns, "left_anti").unionByName(new)
         elif self.version_col:
             merged = self._tag(self._latest_per_key(stored.drop(*parts).unionByName(new.drop(*parts))))
         else:
