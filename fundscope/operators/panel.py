@@ -28,8 +28,14 @@ HORIZONS = (20, 40, 60, 90, 120, 243)
 ANNUALIZE = 243
 KEY = ["date", "stk_code"]
 
-by_stock = Window.partitionBy("stk_code").orderBy("date")
-running = by_stock.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def by_stock():
+    return Window.partitionBy("stk_code").orderBy("date")
+
+
+def running():
+    return by_stock().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def one_per_key(df: DataFrame, key=KEY) -> DataFrame:
@@ -79,30 +85,30 @@ def forward_fill(obs: DataFrame, dates: DataFrame, values: list[str], end: dt.da
 
 
 def _diff(running_col: str, t: int) -> Column:
-    return F.col(running_col) - F.coalesce(F.lag(running_col, t).over(by_stock), F.lit(0))
+    return F.col(running_col) - F.coalesce(F.lag(running_col, t).over(by_stock()), F.lit(0))
 
 
 def daily_return(price: str = "adj_close") -> Column:
     """p(d) / p(previous panel date) - 1; NULL when either is NULL or the previous is 0."""
-    return F.try_divide(F.col(price), F.lag(price, 1).over(by_stock)) - F.lit(1.0)
+    return F.try_divide(F.col(price), F.lag(price, 1).over(by_stock())) - F.lit(1.0)
 
 
 def momentum(t: int, price: str = "adj_close") -> Column:
-    return F.try_divide(F.col(price), F.lag(price, t).over(by_stock)) - F.lit(1.0)
+    return F.try_divide(F.col(price), F.lag(price, t).over(by_stock())) - F.lit(1.0)
 
 
 def distance_from_high(t: int = 243, price: str = "adj_close") -> Column:
-    frame = by_stock.rowsBetween(-(t - 1), Window.currentRow)
+    frame = by_stock().rowsBetween(-(t - 1), Window.currentRow)
     return F.try_divide(F.col(price), F.max(price).over(frame)) - F.lit(1.0)
 
 
 def with_running(df: DataFrame, x: str, squares: bool) -> DataFrame:
     """Add running sum, running count (and running sum of squares) of ``x`` per stock."""
     v = F.col(x)
-    cols = [F.sum(F.coalesce(v, F.lit(0.0))).over(running).alias(f"_s1_{x}"),
-            F.count(v).over(running).alias(f"_n_{x}")]
+    cols = [F.sum(F.coalesce(v, F.lit(0.0))).over(running()).alias(f"_s1_{x}"),
+            F.count(v).over(running()).alias(f"_n_{x}")]
     if squares:
-        cols.append(F.sum(F.coalesce(v * v, F.lit(0.0))).over(running).alias(f"_s2_{x}"))
+        cols.append(F.sum(F.coalesce(v * v, F.lit(0.0))).over(running()).alias(f"_s2_{x}"))
     return df.select("*", *cols)
 
 

@@ -111,3 +111,47 @@ def credit_segment_assign_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = applicants(spark, sf_dir)
     rows = cr.complete_rows(df, cr.HISTORY)
     return seg.nearest_fixed(rows, cr.HISTORY, history_stats(df))
+
+
+# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+_COLS = ", ".join(cr.COLUMNS)
+RULE1_SQL = ("(overdue = 1 AND bad_debt = 1 AND forced_stop = 1 AND bounced_check = 1 AND refused_record = 1 "
+             "AND flawed_account = 2)")
+RULE2_SQL = "(bad_debt = 1 AND forced_stop = 1 AND bounced_check = 1 AND refused_record = 2)"
+RULE3_SQL = "(frequency = 5 AND card_spend = 1)"
+
+CREDIT_CLEAN_RULE1_SQL = f"SELECT {_COLS} FROM cardholder_risk WHERE NOT COALESCE({RULE1_SQL}, FALSE)"
+CREDIT_CLEAN_RULE2_SQL = f"SELECT {_COLS} FROM cardholder_risk WHERE NOT COALESCE({RULE2_SQL}, FALSE)"
+CREDIT_CLEAN_RULE3_SQL = f"SELECT {_COLS} FROM cardholder_risk WHERE NOT COALESCE({RULE3_SQL}, FALSE)"
+CREDIT_CLEAN_CHAINED_SQL = (f"SELECT {_COLS} FROM cardholder_risk WHERE NOT COALESCE({RULE1_SQL}, FALSE) "
+                            f"AND NOT COALESCE({RULE2_SQL}, FALSE) AND NOT COALESCE({RULE3_SQL}, FALSE)")
+CREDIT_RULE_REPORT_SQL = f"""
+WITH f AS (SELECT COALESCE({RULE1_SQL}, FALSE) AS r1, COALESCE({RULE2_SQL}, FALSE) AS r2,
+                  COALESCE({RULE3_SQL}, FALSE) AS r3 FROM cardholder_risk),
+c AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE r1) AS d1, COUNT(*) FILTER (WHERE r2) AS d2,
+             COUNT(*) FILTER (WHERE r3) AS d3, COUNT(*) FILTER (WHERE r1 OR r2 OR r3) AS da FROM f)
+SELECT 'rule1' AS rule, n AS rows_in, d1 AS rows_dropped, n - d1 AS rows_kept FROM c
+UNION ALL SELECT 'rule2', n, d2, n - d2 FROM c
+UNION ALL SELECT 'rule3', n, d3, n - d3 FROM c
+UNION ALL SELECT 'all', n, da, n - da FROM c
+"""
+CREDIT_STANDARDIZE_SQL = "SELECT row_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS z_{c}" for c in cr.FEATURES
+) + " FROM cardholder_risk"
+
+_H = cr.HISTORY
+_Z = ", ".join(
+    f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+    for c in _H)
+_D = ", ".join("sqrt(" + " + ".join(f"pow({c} - ({v}), 2)" for c, v in zip(_H, ctr)) + f") AS d{i}"
+               for i, ctr in enumerate(seg.FIXED_HISTORY_CENTRES))
+CREDIT_SEGMENT_ASSIGN_FIXED_SQL = f"""
+WITH k AS (SELECT * FROM cardholder_risk WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _H)}),
+z AS (SELECT row_id, {_Z} FROM k),
+d AS (SELECT row_id, {_D} FROM z),
+m AS (SELECT *, least(d0, d1, d2, d3, d4) AS dm FROM d)
+SELECT row_id, CAST(CASE WHEN d0 = dm THEN 0 WHEN d1 = dm THEN 1 WHEN d2 = dm THEN 2 WHEN d3 = dm THEN 3 ELSE 4 END
+                    AS INTEGER) AS cluster, dm AS distance FROM m
+"""

@@ -147,3 +147,43 @@ def barra_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_positions"), F.count(F.when(cov, 1)).alias("n_covered"))
     return g.select("date", "unit_id", "total_weight", "covered_weight",
                     F.try_divide("covered_weight", "total_weight").alias("coverage"), "n_positions", "n_covered")
+
+
+# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+_CURRENT = """SELECT * FROM unit_holdings
+QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time DESC) = 1"""
+
+FUND_FACTOR_BARRA_SQL = f"""
+WITH h AS ({_CURRENT}),
+b AS (SELECT DISTINCT * FROM barra_cne5),
+j AS (SELECT h.date, h.unit_id, CASE WHEN (CAST(h.weight AS VARCHAR) ILIKE '%nan') THEN NULL ELSE h.weight END AS w, b.*
+      FROM h JOIN b ON b.date = h.date AND b.stk_code = h.stk_code
+      WHERE h.mv > 0 AND NOT (CAST(h.mv AS VARCHAR) ILIKE '%nan') AND b.size IS NOT NULL)
+SELECT date, unit_id, {", ".join(f"CASE WHEN SUM(w) = 0 THEN NULL ELSE COALESCE(SUM(w * COALESCE({f}, 0.0)), 0.0) / SUM(w) END AS {f}" for f in STYLE)}
+FROM j GROUP BY date, unit_id
+"""
+
+UNIT_EXPOSURE_RAW_SQL = f"""
+WITH h AS ({_CURRENT}),
+d AS (SELECT DISTINCT date, stk_code, total_mv FROM derivative_a),
+j AS (SELECT h.date, h.unit_id, h.weight, d.total_mv FROM h JOIN d ON d.date = h.date AND d.stk_code = h.stk_code
+      WHERE h.mv > 0 AND NOT (CAST(h.mv AS VARCHAR) ILIKE '%nan') AND h.weight IS NOT NULL AND NOT (CAST(h.weight AS VARCHAR) ILIKE '%nan') AND NOT (CAST(h.weight AS VARCHAR) ILIKE '%inf')
+        AND d.total_mv IS NOT NULL AND NOT (CAST(d.total_mv AS VARCHAR) ILIKE '%nan') AND NOT (CAST(d.total_mv AS VARCHAR) ILIKE '%inf'))
+SELECT date, unit_id, CASE WHEN SUM(weight) = 0 THEN NULL ELSE SUM(weight * total_mv) / SUM(weight) END AS exposure,
+       COUNT(*) AS n_used
+FROM j GROUP BY date, unit_id
+"""
+
+BARRA_COVERAGE_SQL = f"""
+WITH h AS ({_CURRENT}),
+p AS (SELECT * FROM h WHERE mv > 0 AND NOT (CAST(mv AS VARCHAR) ILIKE '%nan') AND weight IS NOT NULL AND NOT (CAST(weight AS VARCHAR) ILIKE '%nan')),
+s AS (SELECT DISTINCT date, stk_code FROM barra_cne5 WHERE size IS NOT NULL),
+j AS (SELECT p.*, s.stk_code IS NOT NULL AS cov FROM p LEFT JOIN s ON s.date = p.date AND s.stk_code = p.stk_code)
+SELECT date, unit_id, SUM(weight) AS total_weight,
+       COALESCE(SUM(CASE WHEN cov THEN weight END), 0.0) AS covered_weight,
+       CASE WHEN SUM(weight) = 0 THEN NULL ELSE COALESCE(SUM(CASE WHEN cov THEN weight END), 0.0) / SUM(weight) END
+         AS coverage,
+       COUNT(*) AS n_positions, COUNT(*) FILTER (WHERE cov) AS n_covered
+FROM j GROUP BY date, unit_id
+"""

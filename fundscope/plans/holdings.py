@@ -105,3 +105,72 @@ def holdings_wide_export(spark: SparkSession, sf_dir: str, unit_id: int | None =
     values = sorted(r[0] for r in codes.collect())
     return (cur.groupBy("unit_id", "date").pivot("stk_code", values).agg(F.first("weight"))
             .orderBy("unit_id", "date"))
+
+
+# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+HOLDINGS_CURRENT_UPSERT_SQL = """
+SELECT unit_id, date, stk_code, amount, mv, weight, update_time FROM unit_holdings
+QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time DESC) = 1
+"""
+
+HOLDINGS_AS_OF_SQL = """
+SELECT unit_id, date, stk_code, amount, mv, weight, update_time FROM unit_holdings
+WHERE update_time <= TIMESTAMP '2023-06-30 18:00:00'
+QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time DESC) = 1
+"""
+
+UNIT_LONG_WEIGHTS_SQL = f"""
+WITH h AS ({HOLDINGS_CURRENT_UPSERT_SQL}),
+l AS (SELECT * FROM h WHERE mv > 0 AND NOT (CAST(mv AS VARCHAR) ILIKE '%nan') AND weight IS NOT NULL AND NOT (CAST(weight AS VARCHAR) ILIKE '%nan')
+                        AND NOT (CAST(weight AS VARCHAR) ILIKE '%inf'))
+SELECT unit_id, date, stk_code, weight,
+       CASE WHEN SUM(weight) OVER (PARTITION BY unit_id, date) = 0 THEN NULL
+            ELSE weight / SUM(weight) OVER (PARTITION BY unit_id, date) END AS norm_weight
+FROM l
+"""
+
+HOLDINGS_QUARANTINE_SQL = f"""
+WITH h AS ({HOLDINGS_CURRENT_UPSERT_SQL}),
+r AS (SELECT h.*, CASE
+        WHEN unit_id NOT IN (SELECT l_asset_id FROM asset_units) THEN 'unknown_unit'
+        WHEN date NOT IN (SELECT cal_date FROM trade_calendar WHERE exchange = 'SSE' AND is_open) THEN 'not_trading_day'
+        WHEN mv IS NULL OR weight IS NULL THEN 'null_value'
+        WHEN (CAST(mv AS VARCHAR) ILIKE '%nan') OR (CAST(weight AS VARCHAR) ILIKE '%nan') OR (CAST(mv AS VARCHAR) ILIKE '%inf') OR (CAST(weight AS VARCHAR) ILIKE '%inf') THEN 'non_finite' END AS reason FROM h)
+SELECT unit_id, date, stk_code, mv, weight, reason FROM r WHERE reason IS NOT NULL
+"""
+
+UNIT_POSITION_SUMMARY_SQL = f"""
+WITH h AS ({HOLDINGS_CURRENT_UPSERT_SQL})
+SELECT unit_id, date, COUNT(*) AS n_positions,
+       COALESCE(SUM(CASE WHEN mv > 0 THEN mv END), 0.0) AS long_mv,
+       COALESCE(SUM(CASE WHEN mv < 0 THEN mv END), 0.0) AS short_mv,
+       COALESCE(SUM(weight), 0.0) AS weight_sum,
+       COUNT(*) FILTER (WHERE mv IS NULL OR weight IS NULL) AS n_null
+FROM h GROUP BY unit_id, date
+"""
+
+STOCK_HOLDER_COUNTS_SQL = f"""
+WITH h AS ({HOLDINGS_CURRENT_UPSERT_SQL})
+SELECT date, stk_code, COUNT(DISTINCT unit_id) AS n_units, SUM(mv) AS total_mv,
+       MAX(CASE WHEN (CAST(weight AS VARCHAR) ILIKE '%nan') THEN NULL ELSE weight END) AS max_weight
+FROM h WHERE mv > 0 AND NOT (CAST(mv AS VARCHAR) ILIKE '%nan') GROUP BY date, stk_code
+"""
+
+HOLDINGS_DELIVERY_LAG_SQL = """
+WITH r AS (SELECT date, unit_id, stk_code, CAST(date_diff('day', date, CAST(update_time AS DATE)) AS INTEGER) AS lag_days
+           FROM unit_holdings)
+SELECT date, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE lag_days > 1) AS n_late, MAX(lag_days) AS max_lag,
+       COUNT(DISTINCT (unit_id, stk_code)) AS n_keys
+FROM r GROUP BY date
+"""
+
+HOLDINGS_CORRECTION_REPORT_SQL = """
+WITH v AS (SELECT DISTINCT unit_id, date, stk_code, update_time, mv, weight FROM unit_holdings),
+f AS (SELECT * FROM v QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time) = 1),
+l AS (SELECT * FROM v QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time DESC) = 1),
+n AS (SELECT unit_id, date, stk_code, COUNT(*) AS n_versions FROM v GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2)
+SELECT n.unit_id, n.date, n.stk_code, n.n_versions, f.mv AS first_mv, l.mv AS final_mv,
+       f.weight AS first_weight, l.weight AS final_weight, f.update_time AS first_time, l.update_time AS final_time
+FROM n JOIN f USING (unit_id, date, stk_code) JOIN l USING (unit_id, date, stk_code)
+"""

@@ -83,3 +83,99 @@ def industry_allocation_for_user(spark: SparkSession, sf_dir: str, user_code: st
     """Industry detail for the units on one user's unit list, closed units included."""
     units = common.units_of_user(spark, sf_dir, user_code)
     return allocation_frame(spark, sf_dir, units=units)
+
+
+# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+# Current version of every holding: the row with the greatest update_time per key.
+CURRENT_HOLDINGS_SQL = """
+SELECT * FROM unit_holdings
+QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time DESC) = 1
+"""
+
+MEMBERSHIP_INTERVALS_SQL = """
+SELECT stk_code, ind1, ind2, effective_date AS valid_from,
+       LEAD(effective_date) OVER (PARTITION BY stk_code ORDER BY effective_date) AS valid_to
+FROM (SELECT DISTINCT stk_code, ind1, ind2, effective_date FROM industry_member)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY stk_code, effective_date ORDER BY ind1 DESC, ind2 DESC) = 1
+"""
+
+INDUSTRY_ALLOCATION_SQL = f"""
+WITH h AS ({CURRENT_HOLDINGS_SQL}),
+iv AS ({MEMBERSHIP_INTERVALS_SQL}),
+hm AS (SELECT h.date, h.unit_id, h.weight, iv.ind1, iv.ind2 FROM h JOIN iv
+       ON h.stk_code = iv.stk_code AND h.date >= iv.valid_from AND (iv.valid_to IS NULL OR h.date < iv.valid_to)),
+lv AS (SELECT date, unit_id, 1 AS ind_level, ind1 AS code, weight FROM hm
+       UNION ALL SELECT date, unit_id, 2 AS ind_level, ind2 AS code, weight FROM hm)
+SELECT lv.date, lv.unit_id, COALESCE(c.ind_name, lv.code) AS ind_name,
+       SUM(CASE WHEN lv.weight IS NULL OR (CAST(lv.weight AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE lv.weight END)
+         AS weight_ind,
+       CAST(lv.ind_level AS INTEGER) AS ind_level
+FROM lv LEFT JOIN industry_code c ON c.ind_code = lv.code
+WHERE lv.code IS NOT NULL
+GROUP BY lv.date, lv.unit_id, COALESCE(c.ind_name, lv.code), lv.ind_level
+"""
+
+INDUSTRY_CONCENTRATION_SQL = f"""
+WITH d AS ({INDUSTRY_ALLOCATION_SQL}),
+r AS (SELECT *, RANK() OVER (PARTITION BY date, unit_id, ind_level ORDER BY ROUND(weight_ind, 12) DESC)
+               + (COUNT(*) OVER (PARTITION BY date, unit_id, ind_level, ROUND(weight_ind, 12)) - 1) / 2.0 AS rk
+      FROM d)
+SELECT date, unit_id, ind_level,
+       COALESCE(SUM(CASE WHEN rk <= 1 THEN weight_ind END), 0.0) AS cr1,
+       COALESCE(SUM(CASE WHEN rk <= 3 THEN weight_ind END), 0.0) AS cr3,
+       COALESCE(SUM(CASE WHEN rk <= 5 THEN weight_ind END), 0.0) AS cr5
+FROM r GROUP BY date, unit_id, ind_level
+"""
+
+INDUSTRY_CONCENTRATION_FIRST_TIES_SQL = f"""
+WITH d AS ({INDUSTRY_ALLOCATION_SQL}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY date, unit_id, ind_level
+                                   ORDER BY ROUND(weight_ind, 12) DESC, ind_name ASC) AS rk FROM d)
+SELECT date, unit_id, ind_level,
+       SUM(CASE WHEN rk <= 1 THEN weight_ind ELSE 0.0 END) AS cr1,
+       SUM(CASE WHEN rk <= 3 THEN weight_ind ELSE 0.0 END) AS cr3,
+       SUM(CASE WHEN rk <= 5 THEN weight_ind ELSE 0.0 END) AS cr5
+FROM r GROUP BY date, unit_id, ind_level
+"""
+
+INDUSTRY_ALLOCATION_FOR_USER_SQL = f"""
+SELECT d.* FROM ({INDUSTRY_ALLOCATION_SQL}) d
+WHERE d.unit_id IN (SELECT l_asset_id FROM asset_units WHERE user_code = 'u_alpha')
+"""
+
+INDUSTRY_WEIGHT_CHANGE_SQL = f"""
+WITH d AS ({INDUSTRY_ALLOCATION_SQL}),
+days AS (SELECT unit_id, ind_level, date,
+                LAG(date) OVER (PARTITION BY unit_id, ind_level ORDER BY date) AS prev_date
+         FROM (SELECT DISTINCT unit_id, ind_level, date FROM d)),
+pairs AS (SELECT DISTINCT days.date, days.unit_id, days.ind_level, days.prev_date, x.ind_name
+          FROM days JOIN d x ON x.unit_id = days.unit_id AND x.ind_level = days.ind_level
+                            AND (x.date = days.date OR x.date = days.prev_date))
+SELECT p.date, p.unit_id, p.ind_level, p.ind_name, COALESCE(c.weight_ind, 0.0) AS weight_ind,
+       CASE WHEN p.prev_date IS NULL THEN NULL ELSE COALESCE(o.weight_ind, 0.0) END AS prev_weight,
+       CASE WHEN p.prev_date IS NULL THEN NULL ELSE COALESCE(c.weight_ind, 0.0) - COALESCE(o.weight_ind, 0.0) END
+         AS change
+FROM pairs p
+LEFT JOIN d c ON c.date = p.date AND c.unit_id = p.unit_id AND c.ind_level = p.ind_level AND c.ind_name = p.ind_name
+LEFT JOIN d o ON o.date = p.prev_date AND o.unit_id = p.unit_id AND o.ind_level = p.ind_level
+             AND o.ind_name = p.ind_name
+"""
+
+UNIT_INDUSTRY_EXPOSURE_ASOF_SQL = f"""
+WITH h AS ({CURRENT_HOLDINGS_SQL}), iv AS ({MEMBERSHIP_INTERVALS_SQL})
+SELECT h.unit_id, h.date, h.stk_code, h.weight, iv.ind1, iv.ind2,
+       COALESCE(c1.ind_name, iv.ind1) AS ind1_name, COALESCE(c2.ind_name, iv.ind2) AS ind2_name
+FROM h LEFT JOIN iv ON h.stk_code = iv.stk_code AND h.date >= iv.valid_from
+                   AND (iv.valid_to IS NULL OR h.date < iv.valid_to)
+LEFT JOIN industry_code c1 ON c1.ind_code = iv.ind1
+LEFT JOIN industry_code c2 ON c2.ind_code = iv.ind2
+"""
+
+INDUSTRY_UNMAPPED_CODES_SQL = """
+WITH m AS (SELECT DISTINCT stk_code, ind1, ind2 FROM industry_member),
+s AS (SELECT 1 AS ind_level, ind1 AS code, stk_code FROM m UNION ALL SELECT 2, ind2, stk_code FROM m)
+SELECT CAST(ind_level AS INTEGER) AS ind_level, code, COUNT(DISTINCT stk_code) AS n_stocks FROM s
+WHERE code IS NOT NULL AND code NOT IN (SELECT ind_code FROM industry_code)
+GROUP BY 1, 2
+"""

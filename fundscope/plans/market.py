@@ -286,3 +286,157 @@ def valuation_nonfinite_report(spark: SparkSession, sf_dir: str) -> DataFrame:
                               "s.n_pos_inf", "s.n_neg_inf", "n_rows")
         out = part if out is None else out.unionByName(part)
     return out.where((F.col("n_null") + F.col("n_nan") + F.col("n_pos_inf") + F.col("n_neg_inf")) > 0)
+
+
+# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+QUOTE_REFRESH_SQL = """
+SELECT DISTINCT ON (date, stk_code) * FROM (
+  SELECT date, stk_code, 'A' AS market, close, adj_close, vol, amount FROM quote_a
+  UNION ALL SELECT date, stk_code, 'HK' AS market, close, adj_close, vol, amount FROM quote_hk)
+"""
+
+VALUATION_REFRESH_SQL = """
+SELECT DISTINCT ON (date, stk_code) * FROM (
+  SELECT date, stk_code, 'A' AS market, total_mv, float_mv, free_share, CAST(NULL AS DOUBLE) AS float_share,
+         pe_ttm, pb_lf AS pb, ps_ttm FROM derivative_a
+  UNION ALL SELECT date, stk_code, 'HK', total_mv, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), float_share,
+         pe_ttm, pb, ps_ttm FROM derivative_hk)
+"""
+
+BARRA_REFRESH_SQL = f"SELECT DISTINCT ON (date, stk_code) date, stk_code, {', '.join(STYLE_FIELDS)} FROM barra_cne5"
+
+TRADING_DAYS_SQL = "SELECT DISTINCT cal_date AS date FROM trade_calendar WHERE exchange = 'SSE' AND is_open"
+
+LISTING_DATES_SQL = """
+SELECT stk_code, market, list_date, regexp_replace(stk_name, '^\\s+|\\s+$', '', 'g') AS stk_name
+FROM stock_basic WHERE list_date IS NOT NULL
+"""
+
+UNIT_LIST_FOR_USER_SQL = """
+SELECT l_asset_id AS unit_id, unit_name, unit_type, status FROM asset_units WHERE user_code = 'u_alpha'
+"""
+
+STOCK_LISTING_YEARS_SQL = """
+WITH d AS (SELECT DISTINCT cal_date AS date FROM trade_calendar WHERE exchange = 'SSE' AND is_open),
+g AS (SELECT d.date, s.stk_code, date_diff('day', s.list_date, d.date) / 365.25 AS ly
+      FROM stock_basic s, d WHERE s.list_date IS NOT NULL)
+SELECT date, stk_code, ly AS list_years, CASE WHEN ly > 0 THEN ln(ly) END AS list_years_log FROM g
+"""
+
+VALUATION_NONFINITE_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT ON (date, stk_code) * FROM derivative_a),
+h AS (SELECT DISTINCT ON (date, stk_code) * FROM derivative_hk),
+s AS (SELECT date, 'A' AS market, 'pe_ttm' AS "column", pe_ttm AS v FROM a
+      UNION ALL SELECT date, 'A', 'pb_lf', pb_lf FROM a UNION ALL SELECT date, 'A', 'ps_ttm', ps_ttm FROM a
+      UNION ALL SELECT date, 'HK', 'pe_ttm', pe_ttm FROM h UNION ALL SELECT date, 'HK', 'pb', pb FROM h
+      UNION ALL SELECT date, 'HK', 'ps_ttm', ps_ttm FROM h),
+c AS (SELECT date, market, "column", COUNT(*) FILTER (WHERE v IS NULL) AS n_null,
+             COUNT(*) FILTER (WHERE (CAST(v AS VARCHAR) ILIKE '%nan')) AS n_nan, COUNT(*) FILTER (WHERE v = 'inf'::DOUBLE) AS n_pos_inf,
+             COUNT(*) FILTER (WHERE v = '-inf'::DOUBLE) AS n_neg_inf, COUNT(*) AS n_rows
+      FROM s GROUP BY 1, 2, 3)
+SELECT * FROM c WHERE n_null + n_nan + n_pos_inf + n_neg_inf > 0
+"""
+
+# The filled adjusted-price panel of both markets; later queries build on it.
+_PRICE_PANEL = """
+q AS (SELECT DISTINCT ON (date, stk_code) date, stk_code, CASE WHEN (CAST(adj_close AS VARCHAR) ILIKE '%nan') THEN NULL ELSE adj_close END AS p
+      FROM (SELECT date, stk_code, adj_close FROM quote_a UNION ALL SELECT date, stk_code, adj_close FROM quote_hk)),
+dates AS (SELECT DISTINCT date FROM q),
+f AS (SELECT stk_code, MIN(date) AS first_date FROM q WHERE p IS NOT NULL GROUP BY 1),
+g AS (SELECT f.stk_code, dates.date FROM f JOIN dates ON dates.date >= f.first_date),
+panel AS (SELECT g.date, g.stk_code, q.p IS NULL AS filled,
+                 LAST_VALUE(q.p IGNORE NULLS) OVER (PARTITION BY g.stk_code ORDER BY g.date
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS adj_close
+          FROM g LEFT JOIN q ON q.date = g.date AND q.stk_code = g.stk_code)"""
+
+AH_CLOSE_PANEL_SQL = f"WITH {_PRICE_PANEL} SELECT date, stk_code, adj_close, filled FROM panel"
+
+STOCK_DAILY_RETURN_SQL = f"""WITH {_PRICE_PANEL}
+SELECT date, stk_code,
+       adj_close / NULLIF(LAG(adj_close) OVER (PARTITION BY stk_code ORDER BY date), 0) - 1 AS ret FROM panel"""
+
+STOCK_MOMENTUM_SQL = f"""WITH {_PRICE_PANEL}
+SELECT date, stk_code, {", ".join(
+    f"adj_close / NULLIF(LAG(adj_close, {t}) OVER (PARTITION BY stk_code ORDER BY date), 0) - 1 AS mom{t}"
+    for t in pn.HORIZONS)} FROM panel"""
+
+STOCK_DISTANCE_1Y_SQL = f"""WITH {_PRICE_PANEL}
+SELECT date, stk_code, adj_close / MAX(adj_close) OVER (PARTITION BY stk_code ORDER BY date
+                                                        ROWS BETWEEN 242 PRECEDING AND CURRENT ROW) - 1 AS distance_1y
+FROM panel"""
+
+STOCK_VOLATILITY_SQL = f"""WITH {_PRICE_PANEL},
+r AS (SELECT date, stk_code,
+             adj_close / NULLIF(LAG(adj_close) OVER (PARTITION BY stk_code ORDER BY date), 0) - 1 AS ret FROM panel)
+SELECT date, stk_code, {", ".join(
+    f"CASE WHEN COUNT(ret) OVER (PARTITION BY stk_code ORDER BY date ROWS BETWEEN {t - 1} PRECEDING AND CURRENT ROW)"
+    f" = {t} THEN STDDEV_SAMP(ret) OVER (PARTITION BY stk_code ORDER BY date ROWS BETWEEN {t - 1} PRECEDING AND "
+    f"CURRENT ROW) * sqrt(243) END AS std{t}" for t in pn.HORIZONS)} FROM r"""
+
+STOCK_TURNOVER_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (date, stk_code) date, stk_code, CASE WHEN (CAST(vol AS VARCHAR) ILIKE '%nan') THEN NULL ELSE vol END AS v
+           FROM (SELECT date, stk_code, vol FROM quote_a UNION ALL SELECT date, stk_code, vol FROM quote_hk)),
+s AS (SELECT DISTINCT ON (date, stk_code) date, stk_code, CASE WHEN (CAST(sh AS VARCHAR) ILIKE '%nan') THEN NULL ELSE sh END AS f
+      FROM (SELECT date, stk_code, free_share AS sh FROM derivative_a
+            UNION ALL SELECT date, stk_code, float_share FROM derivative_hk)),
+dates AS (SELECT date FROM q UNION SELECT date FROM s),
+o AS (SELECT stk_code, date, v, NULL::DOUBLE AS f FROM q UNION ALL SELECT stk_code, date, NULL::DOUBLE, f FROM s),
+fd AS (SELECT stk_code, MIN(date) AS first_date FROM o WHERE v IS NOT NULL OR f IS NOT NULL GROUP BY 1),
+g AS (SELECT fd.stk_code, dates.date FROM fd JOIN dates ON dates.date >= fd.first_date),
+j AS (SELECT g.date, g.stk_code, q.v, s.f FROM g LEFT JOIN q ON q.date = g.date AND q.stk_code = g.stk_code
+      LEFT JOIN s ON s.date = g.date AND s.stk_code = g.stk_code),
+w AS (SELECT date, stk_code,
+             LAST_VALUE(v IGNORE NULLS) OVER (PARTITION BY stk_code ORDER BY date ROWS UNBOUNDED PRECEDING) AS v,
+             LAST_VALUE(f IGNORE NULLS) OVER (PARTITION BY stk_code ORDER BY date ROWS UNBOUNDED PRECEDING) AS f
+      FROM j),
+t AS (SELECT date, stk_code, v / NULLIF(f, 0) AS t FROM w)
+SELECT date, stk_code, {", ".join(
+    f"CASE WHEN COUNT(t) OVER (PARTITION BY stk_code ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    f" = {n} THEN AVG(t) OVER (PARTITION BY stk_code ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    f" END AS turn{n}" for n in pn.HORIZONS)} FROM t"""
+
+# The filled valuation panel of both markets (HK float value is its total value, HK pb is pb_lf).
+_VALUATION_PANEL = """
+d AS (SELECT DISTINCT ON (date, stk_code) * FROM (
+        SELECT date, stk_code, total_mv AS mv, float_mv, pe_ttm AS pe, pb_lf AS pb, ps_ttm AS ps FROM derivative_a
+        UNION ALL SELECT date, stk_code, total_mv, total_mv, pe_ttm, pb, ps_ttm FROM derivative_hk)),
+n AS (SELECT date, stk_code, CASE WHEN (CAST(mv AS VARCHAR) ILIKE '%nan') THEN NULL ELSE mv END AS mv,
+             CASE WHEN (CAST(float_mv AS VARCHAR) ILIKE '%nan') THEN NULL ELSE float_mv END AS float_mv,
+             CASE WHEN (CAST(pe AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pe END AS pe, CASE WHEN (CAST(pb AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pb END AS pb,
+             CASE WHEN (CAST(ps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE ps END AS ps FROM d),
+dates AS (SELECT DISTINCT date FROM n),
+fd AS (SELECT stk_code, MIN(date) AS first_date FROM n GROUP BY 1),
+g AS (SELECT fd.stk_code, dates.date FROM fd JOIN dates ON dates.date >= fd.first_date),
+panel AS (SELECT g.date, g.stk_code, """ + ", ".join(
+    f"LAST_VALUE(n.{c} IGNORE NULLS) OVER (PARTITION BY g.stk_code ORDER BY g.date ROWS UNBOUNDED PRECEDING) AS {c}"
+    for c in ("mv", "float_mv", "pe", "pb", "ps")) + """
+          FROM g LEFT JOIN n ON n.date = g.date AND n.stk_code = g.stk_code)"""
+
+
+def _recip_sql(c: str) -> str:
+    return f"CASE WHEN isinf({c}) THEN 0.0 WHEN {c} = 0 THEN NULL ELSE 1.0 / {c} END"
+
+
+STOCK_VALUE_YIELDS_SQL = (f"WITH {_VALUATION_PANEL} SELECT date, stk_code, {_recip_sql('pe')} AS ep_ttm, "
+                          f"{_recip_sql('pb')} AS bp_lf, {_recip_sql('ps')} AS sp_ttm FROM panel")
+
+STOCK_SIZE_FACTORS_SQL = (f"WITH {_VALUATION_PANEL} SELECT date, stk_code, mv, float_mv, "
+                          "CASE WHEN mv > 0 THEN ln(mv) END AS mv_log, "
+                          "CASE WHEN float_mv > 0 THEN ln(float_mv) END AS float_mv_log FROM panel")
+
+CROSS_SECTION_WINSORIZE_SQL = """
+WITH x AS (SELECT DISTINCT ON (date, stk_code) date, stk_code,
+                  CASE WHEN (CAST(pe_ttm AS VARCHAR) ILIKE '%nan') OR (CAST(pe_ttm AS VARCHAR) ILIKE '%inf') THEN NULL ELSE pe_ttm END AS pe FROM derivative_a),
+m AS (SELECT date, median(pe) AS m FROM x GROUP BY 1),
+d AS (SELECT x.date, median(abs(x.pe - m.m)) AS mad FROM x JOIN m USING (date) GROUP BY 1),
+p AS (SELECT x.*, CASE WHEN d.mad > 0 AND x.pe < m.m - 3 * 1.4826 * d.mad THEN m.m - 3 * 1.4826 * d.mad
+                       WHEN d.mad > 0 AND x.pe > m.m + 3 * 1.4826 * d.mad THEN m.m + 3 * 1.4826 * d.mad
+                       ELSE x.pe END AS y
+      FROM x JOIN m USING (date) JOIN d USING (date)),
+s AS (SELECT date, avg(y) AS a, stddev_samp(y) AS sd FROM p GROUP BY 1)
+SELECT date, stk_code, pe AS pe_ttm,
+       CASE WHEN sd > 0 AND y < a - 3 * sd THEN a - 3 * sd WHEN sd > 0 AND y > a + 3 * sd THEN a + 3 * sd ELSE y END
+         AS pe_clipped
+FROM p JOIN s USING (date)
+"""
