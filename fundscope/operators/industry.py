@@ -1,7 +1,8 @@
 """Industry membership, allocation and concentration.
 
 Membership is a small dimension (a few rows per security). It is turned into
-validity intervals and broadcast to the holdings, so holdings are never
+validity intervals and broadcast to the holdings (callers mark the dimension
+frames with ``session.small`` after proving their size), so holdings are never
 shuffled by stock, whose hot large caps would skew the join.
 """
 
@@ -23,7 +24,8 @@ def membership_intervals(member: DataFrame) -> DataFrame:
 
     Exact repeats count once; on a same-date conflict the greatest (ind1, ind2) wins.
     """
-    per_day = (member.groupBy("stk_code", "effective_date")
+    # one exchange by stock serves both the de-duplication and the window
+    per_day = (member.repartition("stk_code").groupBy("stk_code", "effective_date")
                .agg(F.max(F.struct("ind1", "ind2")).alias("c")))
     w = Window.partitionBy("stk_code").orderBy("effective_date")
     return per_day.select(
@@ -34,7 +36,7 @@ def membership_intervals(member: DataFrame) -> DataFrame:
 
 def attach_membership(holdings: DataFrame, intervals: DataFrame, how: str = "left") -> DataFrame:
     """Add ``ind1``, ``ind2`` valid on each holding's date (as-of lookup)."""
-    iv = small(intervals).alias("iv")
+    iv = intervals.alias("iv")
     h = holdings.alias("h")
     cond = ((F.col("h.stk_code") == F.col("iv.stk_code"))
             & (F.col("h.date") >= F.col("iv.valid_from"))
@@ -48,7 +50,7 @@ def code_names(codes: DataFrame) -> DataFrame:
 
 def name_codes(df: DataFrame, names: DataFrame, code_col: str, name_col: str) -> DataFrame:
     """Map a code column to its industry name; an unknown code keeps the code as its name."""
-    n = small(names.select(F.col("code").alias(code_col), F.col("name").alias(f"_{name_col}")))
+    n = names.select(F.col("code").alias(code_col), F.col("name").alias(f"_{name_col}"))
     joined = df.join(n, code_col, "left")
     return joined.withColumn(name_col, F.coalesce(F.col(f"_{name_col}"), F.col(code_col))).drop(f"_{name_col}")
 
@@ -65,8 +67,7 @@ def industry_weights(mapped: DataFrame, names: DataFrame) -> DataFrame:
             F.struct(F.lit(1).alias("ind_level"), F.col("ind1").alias("code")),
             F.struct(F.lit(2).alias("ind_level"), F.col("ind2").alias("code")))).alias("lv"))
     stacked = stacked.select("date", "unit_id", "w", "lv.ind_level", "lv.code").where(F.col("code").isNotNull())
-    n = small(names)
-    named = stacked.join(n, "code", "left").withColumn("ind_name", F.coalesce("name", "code"))
+    named = stacked.join(names, "code", "left").withColumn("ind_name", F.coalesce("name", "code"))
     return (named.groupBy("date", "unit_id", "ind_level", "ind_name")
             .agg(F.sum("w").alias("weight_ind"))
             .select("date", "unit_id", "ind_name", "weight_ind", F.col("ind_level").cast("int")))

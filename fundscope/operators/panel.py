@@ -53,19 +53,22 @@ def panel_dates(*frames: DataFrame) -> DataFrame:
 
 
 def forward_fill(obs: DataFrame, dates: DataFrame, values: list[str], end: dt.date,
-                 start_on: Column | None = None, source_flag: str | None = None) -> DataFrame:
+                 start_on: Column | None = None, source_flag: str | None = None,
+                 n_dates: int | None = None) -> DataFrame:
     """Fill ``values`` of ``obs`` (one row per date and stock) forward over panel dates.
 
     Each stock's rows run from its first observation (or first row meeting
     ``start_on``) through ``end``, on every date of ``dates``. A value is the last
     non-null one dated on or before the row's date. ``source_flag`` names an extra
     boolean column that is true where the first value column was carried forward.
+    ``n_dates`` bounds the number of panel dates (the days of the range), which
+    proves the date set small enough to broadcast.
     """
     starts = obs if start_on is None else obs.where(start_on)
     first = starts.groupBy("stk_code").agg(F.min("date").alias("_first"))
     grid = (first.where(F.col("_first") <= F.lit(end))
             .select("stk_code", F.explode(F.sequence(F.col("_first"), F.lit(end))).alias("date"))
-            .join(small(dates), "date"))
+            .join(small(dates, known_rows=n_dates), "date"))
     types = {f.name: f.dataType for f in obs.schema.fields}
     grid_rows = grid.select("stk_code", "date", *[F.lit(None).cast(types[v]).alias(v) for v in values],
                             F.lit(1).alias("_g"))

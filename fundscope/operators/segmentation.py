@@ -1,21 +1,26 @@
 """K-means segmentation of applicants on standardized code features.
 
 The features are small integer codes, so the rows collapse to a bounded set of
-distinct points. MLlib k-means is fit on those points weighted by their counts,
-which gives the same centres and cost as a fit on every row, at a size set by
-the code space instead of the number of applicants. Several seeded starts run
-concurrently and the lowest cost wins; clusters are then numbered by the
-lexicographic order of their centres, and labels are joined back to the rows.
+distinct points. K-means is fit on those points weighted by their counts, which
+gives the same centres and cost as a fit on every row, at a size set by the code
+space instead of the number of applicants. Seeding is greedy k-means++ (weighted
+draws done as one aggregate each) and every Lloyd step is one aggregation by
+nearest centre, so only the k centres ever reach the driver. Several seeded
+starts run concurrently and the lowest cost wins; clusters are then numbered by
+the lexicographic order of their centres, and labels are joined back to the rows.
 """
 
 from __future__ import annotations
 
+import json
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import small
@@ -23,7 +28,7 @@ from .credit import complete_rows, moments, zscore
 
 K = 5
 SEED = 123
-N_STARTS = 10
+N_STARTS = 30
 MAX_ITER = 300
 
 # Fixed history-risk centres in standardized units, one per cluster index 0..4.
@@ -49,34 +54,134 @@ def _z_array(features, stats):
     return F.array(*[zscore(c, *stats[c]) for c in features])
 
 
+def _point(n: int) -> Column:
+    return F.array(*[F.col(f"_z{i}") for i in range(n)])
+
+
+def _constant(value, type_ddl: str) -> Column:
+    """A nested list as one constant column value, parsed from text: the plan stays small
+    and identical from one iteration to the next, whatever the values."""
+    return F.from_json(F.lit(json.dumps(value)), type_ddl)
+
+
+def _sq_dists(n: int, centre_sets) -> Column:
+    """Squared distances from the row's point to every centre of every start (starts x centres)."""
+    pt = _point(n)
+    sets = _constant(centre_sets, "array<array<array<double>>>")
+    return F.transform(sets, lambda cs: F.transform(cs, lambda c: F.aggregate(
+        F.zip_with(c, pt, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)))
+
+
+def _nearest_all(n: int, centre_sets) -> Column:
+    """Per start: (squared distance, index) of the nearest centre, lowest index on ties."""
+    return F.transform(_sq_dists(n, centre_sets), lambda d: F.struct(
+        F.array_min(d).alias("d"), (F.array_position(d, F.array_min(d)) - 1).cast("int").alias("i")))
+
+
+def _draw(points: DataFrame, n: int, weights: list[Column], rng: random.Random) -> list[list[float] | None]:
+    """One weighted draw per weight column, all in a single aggregate.
+
+    Each row gets the key u ** (1 / weight) with u uniform; the row with the largest key
+    is a draw proportional to the weight, so no ordering or cumulative sum is needed.
+    """
+    drawn = points.select("*", *[F.rand(rng.randrange(1 << 30)).alias(f"_u{j}") for j in range(len(weights))],
+                          *[wt.alias(f"_wt{j}") for j, wt in enumerate(weights)])
+    z = _point(n)
+    row = drawn.agg(*[F.max_by(z, F.when(F.col(f"_wt{j}") > 0, F.pow(F.col(f"_u{j}"), F.lit(1.0) / F.col(f"_wt{j}"))))
+                      .alias(f"c{j}") for j in range(len(weights))]).first()
+    return [None if row[f"c{j}"] is None else list(map(float, row[f"c{j}"])) for j in range(len(weights))]
+
+
+def _seed(points: DataFrame, n: int, k: int, starts: int, seed: int, trials: int) -> list[list[list[float]]]:
+    """Greedy k-means++ seeding for all starts at once: each new centre of a start is the
+    best of ``trials`` draws weighted by squared distance to that start's centres."""
+    rng = random.Random(seed)
+    w = F.col("w")
+    sets = [[c] for c in _draw(points, n, [w] * starts, rng)]
+    while len(sets[0]) < k:
+        nearest = _nearest_all(n, sets)
+        # materialized once: the draws and potentials below read it many times
+        cur = points.select("*", nearest.alias("_near")).persist()
+        cands = _draw(cur, n, [w * F.col("_near")[s]["d"] for s in range(starts) for _ in range(trials)], rng)
+        grid = [[c if c is not None else sets[s][0] for c in cands[s * trials:(s + 1) * trials]] for s in range(starts)]
+        # potential of every candidate: each row yields starts x trials terms once, summed by position
+        cd = _sq_dists(n, grid)
+        terms = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(starts - 1)), lambda s: F.transform(
+            cd[s], lambda x: F.col("w") * F.least(F.col("_near")[s]["d"], x))))
+        sums = (cur.select(F.posexplode(terms).alias("_p", "_v")).groupBy("_p").agg(F.sum("_v").alias("v"))
+                .collect())
+        pot = {r["_p"]: r["v"] for r in sums}
+        cur.unpersist()
+        for s in range(starts):
+            best = min(range(trials), key=lambda t: (pot[s * trials + t], t))
+            sets[s].append(grid[s][best])
+    return sets
+
+
+def _lloyd(points: DataFrame, n: int, sets, max_iter: int):
+    """Lloyd iterations for all starts at once: assign every point to its start's nearest
+    centre and move each centre to its members' weighted mean, one aggregation per step.
+    Only starts whose centres still move are recomputed; an emptied centre stays put."""
+    sets = [[list(c) for c in cs] for cs in sets]
+    active = list(range(len(sets)))
+    for _ in range(max_iter):
+        if not active:
+            break
+        labels = points.select("w", *[f"_z{i}" for i in range(n)],
+                               F.posexplode(_nearest_all(n, [sets[a] for a in active])).alias("_s", "_n"))
+        rows = (labels.groupBy("_s", F.col("_n.i").alias("_c"))
+                .agg(F.sum("w").alias("_w"), *[F.sum(F.col("w") * F.col(f"_z{i}")).alias(f"_m{i}") for i in range(n)])
+                .collect())
+        new = {a: [list(c) for c in sets[a]] for a in active}
+        for r in rows:
+            new[active[r["_s"]]][r["_c"]] = [r[f"_m{i}"] / r["_w"] for i in range(n)]
+        moved = [a for a in active if new[a] != sets[a]]
+        for a in active:
+            sets[a] = new[a]
+        active = moved
+    costs = (points.select("w", F.posexplode(_nearest_all(n, sets)).alias("_s", "_n"))
+             .groupBy("_s").agg(F.sum(F.col("w") * F.col("_n.d")).alias("cost")).collect())
+    return sets, {r["_s"]: float(r["cost"]) for r in costs}
+
+
 def fit(df: DataFrame, features: list[str], k: int = K, seed: int = SEED, n_starts: int = N_STARTS,
-        max_iter: int = MAX_ITER) -> Segmentation:
-    """Fit k-means on the complete rows of ``df`` over standardized ``features``."""
+        max_iter: int = MAX_ITER, solver: str = "lloyd") -> Segmentation:
+    """Fit k-means on the complete rows of ``df`` over standardized ``features``.
+
+    ``solver='lloyd'`` seeds with greedy k-means++ and runs Lloyd iterations as Spark
+    aggregations; ``solver='mllib'`` uses MLlib's k-means|| instead. Either way the
+    best of ``n_starts`` seeded starts (lowest within-cluster squared distance) wins.
+    """
     rows = complete_rows(df, features)
     stats = moments(rows, features)
+    z = [zscore(c, *stats[c]).alias(f"_z{i}") for i, c in enumerate(features)]
+    # the distinct points are bounded by the code space: one partition keeps every
+    # iteration a single small task, and the starts run side by side
     points = (rows.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("w"))
-              .withColumn("features", array_to_vector(_z_array(features, stats))))
-    points = points.persist()
-
-    def one(s):
-        km = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, weightCol="w", featuresCol="features",
-                    predictionCol="cluster")
-        model = km.fit(points)
-        return model.summary.trainingCost, s, model
-
-    with ThreadPoolExecutor(max_workers=min(n_starts, 4)) as pool:
-        results = list(pool.map(one, [seed + i for i in range(n_starts)]))
-    cost, _, model = min(results, key=lambda r: (r[0], r[1]))
-    raw = [list(map(float, c)) for c in model.clusterCenters()]
-    order = sorted(range(len(raw)), key=lambda i: raw[i])
-    renumber = {old: new for new, old in enumerate(order)}
-    mapping = F.create_map(*[x for old, new in renumber.items() for x in (F.lit(old), F.lit(new))])
-    labelled = (model.transform(points)
-                .select(*features, mapping[F.col("cluster")].cast("int").alias("cluster")))
-    labelled = labelled.persist()
+              .select(*features, "w", *z).coalesce(1).persist())
+    if solver == "lloyd":
+        n = len(features)
+        sets, costs = _lloyd(points, n, _seed(points, n, k, n_starts, seed, 2 + int(math.log(k))), max_iter)
+        results = [(costs[i], i, sets[i]) for i in range(n_starts)]
+    elif solver == "mllib":
+        vec = points.withColumn("features", array_to_vector(F.array(*[f"_z{i}" for i in range(len(features))])))
+
+        def one(s):
+            km = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, weightCol="w", featuresCol="features")
+            model = km.fit(vec)
+            return model.summary.trainingCost, s, [list(map(float, c)) for c in model.clusterCenters()]
+
+        with ThreadPoolExecutor(max_workers=n_starts) as pool:
+            results = list(pool.map(one, [seed + i for i in range(n_starts)]))
+    else:
+        raise ValueError(f"unknown solver {solver!r}")
+    cost, _, raw = min(results, key=lambda r: (r[0], r[1]))
+    order = sorted(range(len(raw)), key=lambda i: [round(v, 9) for v in raw[i]])
+    centres = [raw[i] for i in order]
+    labelled = points.select(*features, _nearest_all(len(features), [centres])[0]["i"].alias("cluster")).persist()
     labelled.count()
     points.unpersist()
-    return Segmentation(features, stats, [raw[i] for i in order], labelled, cost)
+    return Segmentation(features, stats, centres, labelled, cost)
 
 
 def assign(df: DataFrame, seg: Segmentation) -> DataFrame:

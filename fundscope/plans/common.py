@@ -34,12 +34,15 @@ def current_holdings(spark: SparkSession, base: str, begin=None, end=None, units
 
 
 def intervals(spark: SparkSession, base: str) -> DataFrame:
-    return ind.membership_intervals(load(spark, base, "industry_member",
-                                         ["stk_code", "ind1", "ind2", "effective_date"]))
+    """Membership validity intervals, marked for broadcast when the membership table is small
+    (the intervals have at most as many rows)."""
+    member = load(spark, base, "industry_member", ["stk_code", "ind1", "ind2", "effective_date"])
+    return small(ind.membership_intervals(member), known_rows=member.count())
 
 
 def industry_names(spark: SparkSession, base: str) -> DataFrame:
-    return ind.code_names(load(spark, base, "industry_code", ["ind_code", "ind_name"]))
+    codes = load(spark, base, "industry_code", ["ind_code", "ind_name"])
+    return small(ind.code_names(codes), known_rows=codes.count())
 
 
 def open_days(spark: SparkSession, base: str, exchange: str = "SSE", begin=None, end=None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import finite, not_nan, reciprocal, safe_log
 from ..operators import crosssection as xs
 from ..operators import exposure as ex
-from ..session import small
+from ..session import days_between, small
 from ..sources.tables import between, days_before, months_before
 from . import common
 from . import market as mk
@@ -37,7 +37,7 @@ TABLES = {"basic": "unit_factor_basic", "tech": "unit_factor_tech", "value": "un
 
 def _exposure(current: DataFrame, panel: DataFrame, factors: list[str], begin, end) -> DataFrame:
     longs = common.positions_for_factors(current)
-    held_dates = small(longs.select("date").distinct())
+    held_dates = small(longs.select("date").distinct(), known_rows=days_between(begin, end))
     panel = between(panel, begin, end).join(held_dates, "date", "left_semi")
     panel = panel.select("date", "stk_code", *[finite(f).alias(f) for f in factors])
     clipped = xs.winsorize(panel, factors)

@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from ..functions.scalar import finite, listing_years, reciprocal, safe_log
 from ..operators import crosssection as xs
 from ..operators import panel as pn
-from ..session import small
+from ..session import days_between, small
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import as_date, between, load
 from . import common
@@ -26,22 +26,29 @@ STYLE_FIELDS = ["beta", "momentum", "size", "earnyild", "resvol", "growth", "bto
 TECH_FACTORS = ["distance_1y"] + [f"{p}{t}" for t in pn.HORIZONS for p in ("mom", "std", "turn")]
 
 
-def _end(frames: list[DataFrame], end) -> dt.date:
-    if end is not None:
-        return as_date(end)
-    d = frames[0].select("date")
-    for f in frames[1:]:
-        d = d.unionByName(f.select("date"))
-    return d.agg(F.max("date")).first()[0]
+def _span(frames: list[DataFrame], begin, end) -> tuple[dt.date, dt.date]:
+    """The panel's first and last dates: the given range, or the data's where open."""
+    begin, end = as_date(begin), as_date(end)
+    if begin is None or end is None:
+        d = frames[0].select("date")
+        for f in frames[1:]:
+            d = d.unionByName(f.select("date"))
+        row = d.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        begin, end = begin or row["lo"], end or row["hi"]
+    return begin, end
+
+
+def _fill(obs, frames, values, begin, end, **kw):
+    lo, hi = _span(frames, begin, end)
+    return pn.forward_fill(obs, pn.panel_dates(*frames), values, hi, n_dates=days_between(lo, hi), **kw)
 
 
 def price_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
     """Filled adjusted prices of both markets on every date of either quote table."""
     qa = common.market_rows(spark, base, "quote_a", {"adj_close": "adj_close"}, begin, end)
     qh = common.market_rows(spark, base, "quote_hk", {"adj_close": "adj_close"}, begin, end)
-    stop = _end([qa, qh], end)
-    return pn.forward_fill(qa.unionByName(qh), pn.panel_dates(qa, qh), ["adj_close"], stop,
-                           start_on=F.col("adj_close").isNotNull(), source_flag="filled")
+    return _fill(qa.unionByName(qh), [qa, qh], ["adj_close"], begin, end,
+                 start_on=F.col("adj_close").isNotNull(), source_flag="filled")
 
 
 def share_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
@@ -52,10 +59,9 @@ def share_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFra
     da = common.market_rows(spark, base, "derivative_a", {"shares": "free_share"}, begin, end)
     dh = common.market_rows(spark, base, "derivative_hk", {"shares": "float_share"}, begin, end)
     da, dh = (d.select("date", "stk_code", null.alias("vol"), "shares") for d in (da, dh))
-    stop = _end([qa, qh, da, dh], end)
     obs = qa.unionByName(qh).unionByName(da).unionByName(dh)
-    return pn.forward_fill(obs, pn.panel_dates(qa, qh, da, dh), ["vol", "shares"], stop,
-                           start_on=F.col("vol").isNotNull() | F.col("shares").isNotNull())
+    return _fill(obs, [qa, qh, da, dh], ["vol", "shares"], begin, end,
+                 start_on=F.col("vol").isNotNull() | F.col("shares").isNotNull())
 
 
 def valuation_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
@@ -66,9 +72,7 @@ def valuation_panel(spark: SparkSession, base: str, begin=None, end=None) -> Dat
     dh = common.market_rows(spark, base, "derivative_hk",
                             {"mv": "total_mv", "float_mv": "total_mv", "pe_ttm": "pe_ttm",
                              "pb_lf": "pb", "ps_ttm": "ps_ttm"}, begin, end)
-    stop = _end([da, dh], end)
-    return pn.forward_fill(da.unionByName(dh), pn.panel_dates(da, dh),
-                           ["mv", "float_mv", "pe_ttm", "pb_lf", "ps_ttm"], stop)
+    return _fill(da.unionByName(dh), [da, dh], ["mv", "float_mv", "pe_ttm", "pb_lf", "ps_ttm"], begin, end)
 
 
 def tech_panels(spark: SparkSession, base: str, begin=None, end=None) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +91,7 @@ def listing_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataF
         lo, hi = lo or row["lo"], hi or row["hi"]
     stocks = load(spark, base, "stock_basic", ["stk_code", "list_date"]).where(F.col("list_date").isNotNull())
     grid = (stocks.select("stk_code", "list_date", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"))
-            .join(small(days), "date"))
+            .join(small(days, known_rows=days_between(lo, hi)), "date"))
     ly = listing_years("date", "list_date")
     return grid.select("date", "stk_code", ly.alias("list_years"), safe_log(ly).alias("list_years_log"))
 

@@ -40,19 +40,26 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if a count shows it has at most ``max_rows`` rows.
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned unmarked, so the join falls back to a
-    shuffle join (with adaptive skew splitting).
+    ``known_rows`` is an upper bound the caller already has (days in a date range,
+    rows of the source table); without it the rows are counted. Beyond the bound
+    the frame is returned unmarked, so the join falls back to a shuffle join with
+    adaptive skew splitting.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df)
     log.warning("not broadcasting a side of %s+ rows", n)
     return df
 
 
+def days_between(begin, end) -> int:
+    """Number of calendar days in ``[begin, end]``: a bound on any set of distinct dates there."""
+    return max((end - begin).days + 1, 0)
+
+
 def scalar(df: DataFrame, column):
     """First value of a one-row aggregate, used for range defaults such as max(date)."""
     row = df.agg(column.alias("v")).first()

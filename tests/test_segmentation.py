@@ -28,7 +28,8 @@ def test_labels_are_a_kmeans_fixed_point(spark, sf, group):
     d = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(k)), [ids.index(c) for c in k]]
     assert (own <= d.min(axis=1) + 1e-9).all()
-    assert [list(c) for c in centres] == sorted(list(c) for c in centres)
+    rounded = [[round(v, 9) for v in c] for c in centres]
+    assert rounded == sorted(rounded)
     assert len(lab) == cr.complete_rows(df, cr.GROUPS[group]).count()
     assert set(k) <= set(range(5))
 
@@ -67,3 +68,34 @@ def test_fixed_centres_lowest_index_on_ties(spark):
     assert got[1] == (0, 0.0) and got[2] == (1, 0.0)
     # (1,0,1,0,1,0) is at distance sqrt(3) from c0, c1 and c3: the lowest index wins
     assert got[3] == (0, round(3 ** 0.5, 6))
+
+
+def kmeans_pp_cost(x, w, k, seed, iters=300):
+    """Weighted Lloyd iterations from a k-means++ start (brute force over the distinct points)."""
+    rng = np.random.default_rng(seed)
+    centres = [x[rng.choice(len(x), p=w / w.sum())]]
+    for _ in range(1, k):
+        d = np.min(((x[:, None, :] - np.array(centres)[None]) ** 2).sum(2), axis=1) * w
+        centres.append(x[rng.choice(len(x), p=d / d.sum())] if d.sum() > 0 else x[rng.integers(len(x))])
+    c = np.array(centres)
+    for _ in range(iters):
+        lab = ((x[:, None, :] - c[None]) ** 2).sum(2).argmin(1)
+        new = np.array([np.average(x[lab == j], axis=0, weights=w[lab == j]) if (lab == j).any() else c[j]
+                        for j in range(k)])
+        if np.allclose(new, c):
+            break
+        c = new
+    return float((((x[:, None, :] - c[None]) ** 2).sum(2).min(1) * w).sum())
+
+
+@pytest.mark.parametrize("group", ["history", "economic", "income"])
+def test_cost_within_one_percent_of_best_kmeans_pp(spark, sf, group):
+    df = pc.applicants(spark, sf)
+    model = seg.fit(df, cr.GROUPS[group])
+    pts = cr.complete_rows(df, cr.GROUPS[group]).groupBy(*cr.GROUPS[group]).count().toPandas()
+    feats = cr.GROUPS[group]
+    x = np.column_stack([(pts[c] - model.stats[c][0]) / model.stats[c][1] if model.stats[c][1] else 0.0 * pts[c]
+                         for c in feats]).astype(float)
+    w = pts["count"].to_numpy(float)
+    best = min(kmeans_pp_cost(x, w, 5, 123 + s) for s in range(10))
+    assert model.cost <= best * 1.01
