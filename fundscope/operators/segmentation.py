@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import math
-import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -78,31 +77,41 @@ def _nearest_all(n: int, centre_sets) -> Column:
         F.array_min(d).alias("d"), (F.array_position(d, F.array_min(d)) - 1).cast("int").alias("i")))
 
 
-def _draw(points: DataFrame, n: int, weights: list[Column], rng: random.Random) -> list[list[float] | None]:
-    """One weighted draw per weight column, all in a single aggregate.
+def _uniform(features, j: Column, seed: int) -> Column:
+    """A uniform number in (0, 1) from the point's codes, the draw index and the seed:
+    reproducible whatever the partitioning."""
+    h = F.pmod(F.xxhash64(*[F.col(f) for f in features], j, F.lit(seed)), F.lit(1 << 53))
+    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
-    Each row gets the key u ** (1 / weight) with u uniform; the row with the largest key
-    is a draw proportional to the weight, so no ordering or cumulative sum is needed.
+
+def _draw(points: DataFrame, features, n: int, m: int, weight_of, seed: int) -> list[list[float] | None]:
+    """``m`` weighted draws of one point each, in a single aggregation.
+
+    Draw j gives each row the key u ** (1 / weight_of(j)); the row with the largest key is
+    a draw proportional to the weight, so no ordering or cumulative sum is needed.
     """
-    drawn = points.select("*", *[F.rand(rng.randrange(1 << 30)).alias(f"_u{j}") for j in range(len(weights))],
-                          *[wt.alias(f"_wt{j}") for j, wt in enumerate(weights)])
-    z = _point(n)
-    row = drawn.agg(*[F.max_by(z, F.when(F.col(f"_wt{j}") > 0, F.pow(F.col(f"_u{j}"), F.lit(1.0) / F.col(f"_wt{j}"))))
-                      .alias(f"c{j}") for j in range(len(weights))]).first()
-    return [None if row[f"c{j}"] is None else list(map(float, row[f"c{j}"])) for j in range(len(weights))]
+    keys = F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda j: F.when(
+        weight_of(j) > 0, F.pow(_uniform(features, j, seed), F.lit(1.0) / weight_of(j))))
+    rows = (points.select(_point(n).alias("_pt"), F.posexplode(keys).alias("_j", "_k"))
+            .groupBy("_j").agg(F.max_by("_pt", "_k").alias("c")).collect())
+    got = {r["_j"]: r["c"] for r in rows}
+    return [None if got.get(j) is None else list(map(float, got[j])) for j in range(m)]
 
 
-def _seed(points: DataFrame, n: int, k: int, starts: int, seed: int, trials: int) -> list[list[list[float]]]:
+def _seed(points: DataFrame, features, n: int, k: int, starts: int, seed: int, trials: int):
     """Greedy k-means++ seeding for all starts at once: each new centre of a start is the
     best of ``trials`` draws weighted by squared distance to that start's centres."""
-    rng = random.Random(seed)
     w = F.col("w")
-    sets = [[c] for c in _draw(points, n, [w] * starts, rng)]
+    sets = [[c] for c in _draw(points, features, n, starts, lambda j: w, seed)]
+    step = 0
     while len(sets[0]) < k:
+        step += 1
         nearest = _nearest_all(n, sets)
         # materialized once: the draws and potentials below read it many times
         cur = points.select("*", nearest.alias("_near")).persist()
-        cands = _draw(cur, n, [w * F.col("_near")[s]["d"] for s in range(starts) for _ in range(trials)], rng)
+        cands = _draw(cur, features, n, starts * trials,
+                      lambda j: w * F.element_at(F.col("_near"), F.floor(j / trials).cast("int") + 1)["d"],
+                      seed + 7919 * step)
         grid = [[c if c is not None else sets[s][0] for c in cands[s * trials:(s + 1) * trials]] for s in range(starts)]
         # potential of every candidate: each row yields starts x trials terms once, summed by position
         cd = _sq_dists(n, grid)
@@ -161,7 +170,7 @@ def fit(df: DataFrame, features: list[str], k: int = K, seed: int = SEED, n_star
               .select(*features, "w", *z).coalesce(1).persist())
     if solver == "lloyd":
         n = len(features)
-        sets, costs = _lloyd(points, n, _seed(points, n, k, n_starts, seed, 2 + int(math.log(k))), max_iter)
+        sets, costs = _lloyd(points, n, _seed(points, features, n, k, n_starts, seed, 2 + int(math.log(k))), max_iter)
         results = [(costs[i], i, sets[i]) for i in range(n_starts)]
     elif solver == "mllib":
         vec = points.withColumn("features", array_to_vector(F.array(*[f"_z{i}" for i in range(len(features))])))
