@@ -62,13 +62,18 @@ def positions_for_factors(current: DataFrame) -> DataFrame:
     return hold.long_positions(current).select("unit_id", "date", "stk_code", "weight")
 
 
-def market_rows(spark: SparkSession, base: str, table: str, columns: dict, begin=None, end=None) -> DataFrame:
-    """One row per (date, stk_code) of a market table in range, NaN read as NULL.
+def market_rows(spark: SparkSession, base: str, table: str, columns: dict, begin=None, end=None,
+                dedupe: bool = True) -> DataFrame:
+    """Rows of a market table in range, NaN read as NULL; ``columns`` maps output names to
+    source columns.
 
-    ``columns`` maps output names to source columns.
+    Rows equal in (date, stk_code) are exact repeats. ``dedupe`` keeps one of them, which
+    joins and counts need; a forward fill does not, since a repeat carries the same values.
     """
     src = list(dict.fromkeys(["date", "stk_code", *columns.values()]))
-    df = between(load(spark, base, table, src), begin, end).dropDuplicates(["date", "stk_code"])
+    df = between(load(spark, base, table, src), begin, end)
+    if dedupe:
+        df = df.dropDuplicates(["date", "stk_code"])
     return df.select("date", "stk_code", *[not_nan(s).alias(o) for o, s in columns.items()])
 
 

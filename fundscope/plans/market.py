@@ -45,8 +45,8 @@ def _fill(obs, frames, values, begin, end, **kw):
 
 def price_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
     """Filled adjusted prices of both markets on every date of either quote table."""
-    qa = common.market_rows(spark, base, "quote_a", {"adj_close": "adj_close"}, begin, end)
-    qh = common.market_rows(spark, base, "quote_hk", {"adj_close": "adj_close"}, begin, end)
+    qa = common.market_rows(spark, base, "quote_a", {"adj_close": "adj_close"}, begin, end, dedupe=False)
+    qh = common.market_rows(spark, base, "quote_hk", {"adj_close": "adj_close"}, begin, end, dedupe=False)
     return _fill(qa.unionByName(qh), [qa, qh], ["adj_close"], begin, end,
                  start_on=F.col("adj_close").isNotNull(), source_flag="filled")
 
@@ -54,10 +54,10 @@ def price_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFra
 def share_panel(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
     """Filled volume and free shares (HK: float shares) on every date of the four tables."""
     null = F.lit(None).cast("double")
-    qa = common.market_rows(spark, base, "quote_a", {"vol": "vol"}, begin, end).withColumn("shares", null)
-    qh = common.market_rows(spark, base, "quote_hk", {"vol": "vol"}, begin, end).withColumn("shares", null)
-    da = common.market_rows(spark, base, "derivative_a", {"shares": "free_share"}, begin, end)
-    dh = common.market_rows(spark, base, "derivative_hk", {"shares": "float_share"}, begin, end)
+    qa = common.market_rows(spark, base, "quote_a", {"vol": "vol"}, begin, end, dedupe=False).withColumn("shares", null)
+    qh = common.market_rows(spark, base, "quote_hk", {"vol": "vol"}, begin, end, dedupe=False).withColumn("shares", null)
+    da = common.market_rows(spark, base, "derivative_a", {"shares": "free_share"}, begin, end, dedupe=False)
+    dh = common.market_rows(spark, base, "derivative_hk", {"shares": "float_share"}, begin, end, dedupe=False)
     da, dh = (d.select("date", "stk_code", null.alias("vol"), "shares") for d in (da, dh))
     obs = qa.unionByName(qh).unionByName(da).unionByName(dh)
     return _fill(obs, [qa, qh, da, dh], ["vol", "shares"], begin, end,
@@ -68,10 +68,10 @@ def valuation_panel(spark: SparkSession, base: str, begin=None, end=None) -> Dat
     """Filled total value, float value (HK: total value), PE, PB (HK: pb) and PS."""
     da = common.market_rows(spark, base, "derivative_a",
                             {"mv": "total_mv", "float_mv": "float_mv", "pe_ttm": "pe_ttm",
-                             "pb_lf": "pb_lf", "ps_ttm": "ps_ttm"}, begin, end)
+                             "pb_lf": "pb_lf", "ps_ttm": "ps_ttm"}, begin, end, dedupe=False)
     dh = common.market_rows(spark, base, "derivative_hk",
                             {"mv": "total_mv", "float_mv": "total_mv", "pe_ttm": "pe_ttm",
-                             "pb_lf": "pb", "ps_ttm": "ps_ttm"}, begin, end)
+                             "pb_lf": "pb", "ps_ttm": "ps_ttm"}, begin, end, dedupe=False)
     return _fill(da.unionByName(dh), [da, dh], ["mv", "float_mv", "pe_ttm", "pb_lf", "ps_ttm"], begin, end)
 
 
