@@ -118,3 +118,34 @@ def correction_report(holdings: DataFrame) -> DataFrame:
         .select(*KEY, "n_versions", F.col("f.mv").alias("first_mv"), F.col("l.mv").alias("final_mv"),
                 F.col("f.weight").alias("first_weight"), F.col("l.weight").alias("final_weight"),
                 F.col("f.update_time").alias("first_time"), F.col("l.update_time").alias("final_time")))
+
+
+def portfolio_turnover(current: DataFrame) -> DataFrame:
+    """Daily turnover per unit: half the summed absolute change of stock weights since the
+    unit's previous holding date (NULL on its first date).
+
+    The previous date comes from a window over distinct (unit, date) pairs, bounded by the
+    calendar per unit; today's and the previous date's weights are combined by one
+    aggregation keyed by (date, unit_id, stk_code) instead of a full outer join.
+    """
+    w = F.when(F.col("weight").isNull() | F.isnan("weight"), F.lit(0.0)).otherwise(F.col("weight"))
+    pos = current.select("unit_id", "date", "stk_code", w.alias("w"))
+    days = pos.select("unit_id", "date").distinct()
+    win = Window.partitionBy("unit_id").orderBy("date")
+    days = days.select("unit_id", "date", F.lag("date").over(win).alias("prev_date"),
+                       F.lead("date").over(win).alias("next_date"))
+    d = pos.join(days, ["unit_id", "date"])
+    today = d.select("date", "unit_id", "stk_code", F.col("w").alias("cur"), F.lit(0.0).alias("old"),
+                     F.lit(1).alias("held"))
+    shifted = d.where(F.col("next_date").isNotNull()).select(
+        F.col("next_date").alias("date"), "unit_id", "stk_code", F.lit(0.0).alias("cur"), F.col("w").alias("old"),
+        F.lit(0).alias("held"))
+    per_stock = (today.unionByName(shifted).groupBy("date", "unit_id", "stk_code")
+                 .agg(F.sum("cur").alias("cur"), F.sum("old").alias("old"), F.max("held").alias("held")))
+    per_unit = per_stock.groupBy("date", "unit_id").agg(
+        F.sum("held").cast("bigint").alias("n_positions"),
+        (F.sum(F.abs(F.col("cur") - F.col("old"))) / 2.0).alias("_t"))
+    first = days.where(F.col("prev_date").isNull()).select("unit_id", "date", F.lit(True).alias("_first"))
+    return (per_unit.join(first, ["unit_id", "date"], "left")
+            .select("date", "unit_id", "n_positions",
+                    F.when(F.col("_first").isNull(), F.col("_t")).alias("turnover")))

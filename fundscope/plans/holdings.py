@@ -174,3 +174,26 @@ SELECT n.unit_id, n.date, n.stk_code, n.n_versions, f.mv AS first_mv, l.mv AS fi
        f.weight AS first_weight, l.weight AS final_weight, f.update_time AS first_time, l.update_time AS final_time
 FROM n JOIN f USING (unit_id, date, stk_code) JOIN l USING (unit_id, date, stk_code)
 """
+
+
+def unit_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily portfolio turnover of every unit from its current holdings."""
+    return hold.portfolio_turnover(common.current_holdings(spark, sf_dir))
+
+
+UNIT_TURNOVER_SQL = f"""
+WITH h AS ({HOLDINGS_CURRENT_UPSERT_SQL}),
+p AS (SELECT unit_id, date, stk_code,
+             CASE WHEN weight IS NULL OR (CAST(weight AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE weight END AS w FROM h),
+d AS (SELECT unit_id, date, LAG(date) OVER (PARTITION BY unit_id ORDER BY date) AS prev_date
+      FROM (SELECT DISTINCT unit_id, date FROM p)),
+pairs AS (SELECT d.unit_id, d.date, d.prev_date, x.stk_code FROM d JOIN p x
+          ON x.unit_id = d.unit_id AND (x.date = d.date OR x.date = d.prev_date)),
+k AS (SELECT DISTINCT unit_id, date, prev_date, stk_code FROM pairs)
+SELECT k.date, k.unit_id, COUNT(c.stk_code) AS n_positions,
+       CASE WHEN k.prev_date IS NULL THEN NULL
+            ELSE SUM(abs(COALESCE(c.w, 0.0) - COALESCE(o.w, 0.0))) / 2.0 END AS turnover
+FROM k LEFT JOIN p c ON c.unit_id = k.unit_id AND c.date = k.date AND c.stk_code = k.stk_code
+LEFT JOIN p o ON o.unit_id = k.unit_id AND o.date = k.prev_date AND o.stk_code = k.stk_code
+GROUP BY k.date, k.unit_id, k.prev_date
+"""

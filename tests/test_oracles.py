@@ -25,6 +25,7 @@ CASES = [
     (holdings.stock_holder_counts, holdings.STOCK_HOLDER_COUNTS_SQL, ["date", "stk_code"]),
     (holdings.holdings_delivery_lag, holdings.HOLDINGS_DELIVERY_LAG_SQL, ["date"]),
     (holdings.holdings_correction_report, holdings.HOLDINGS_CORRECTION_REPORT_SQL, ["unit_id", "date", "stk_code"]),
+    (holdings.unit_turnover, holdings.UNIT_TURNOVER_SQL, ["date", "unit_id"]),
     (credit.credit_clean_rule1, credit.CREDIT_CLEAN_RULE1_SQL, ["row_id"]),
     (credit.credit_clean_rule2, credit.CREDIT_CLEAN_RULE2_SQL, ["row_id"]),
     (credit.credit_clean_rule3, credit.CREDIT_CLEAN_RULE3_SQL, ["row_id"]),

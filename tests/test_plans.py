@@ -13,7 +13,7 @@ QUERIES = [
     industry.industry_membership_intervals, industry.industry_unmapped_codes,
     holdings.unit_long_weights, holdings.holdings_as_of, holdings.holdings_quarantine, holdings.unit_position_summary,
     holdings.stock_holder_counts, holdings.stock_holder_counts_approx, holdings.holdings_delivery_lag,
-    holdings.holdings_correction_report,
+    holdings.holdings_correction_report, holdings.unit_turnover,
     credit.credit_clean_chained, credit.credit_rule_report, credit.credit_standardize, credit.credit_feature_groups,
     credit.credit_segment_assign_fixed,
     factors.fund_factor_barra, factors.unit_exposure_raw, factors.barra_coverage,
