@@ -127,6 +127,12 @@ def _seed(points: DataFrame, features, n: int, k: int, starts: int, seed: int, t
     return sets
 
 
+def _moved(new, old, tol: float = 1e-12) -> bool:
+    """Whether any centre moved by more than ``tol`` in any coordinate (sums over several
+    partitions may differ in the last bits from one pass to the next)."""
+    return any(abs(a - b) > tol * max(1.0, abs(b)) for cn, co in zip(new, old) for a, b in zip(cn, co))
+
+
 def _lloyd(points: DataFrame, n: int, sets, max_iter: int):
     """Lloyd iterations for all starts at once: assign every point to its start's nearest
     centre and move each centre to its members' weighted mean, one aggregation per step.
@@ -144,7 +150,7 @@ def _lloyd(points: DataFrame, n: int, sets, max_iter: int):
         new = {a: [list(c) for c in sets[a]] for a in active}
         for r in rows:
             new[active[r["_s"]]][r["_c"]] = [r[f"_m{i}"] / r["_w"] for i in range(n)]
-        moved = [a for a in active if new[a] != sets[a]]
+        moved = [a for a in active if _moved(new[a], sets[a])]
         for a in active:
             sets[a] = new[a]
         active = moved
@@ -164,10 +170,9 @@ def fit(df: DataFrame, features: list[str], k: int = K, seed: int = SEED, n_star
     rows = complete_rows(df, features)
     stats = moments(rows, features)
     z = [zscore(c, *stats[c]).alias(f"_z{i}") for i, c in enumerate(features)]
-    # the distinct points are bounded by the code space: one partition keeps every
-    # iteration a single small task, and the starts run side by side
+    # distinct points, bounded by the code space rather than the number of applicants
     points = (rows.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("w"))
-              .select(*features, "w", *z).coalesce(1).persist())
+              .select(*features, "w", *z).persist())
     if solver == "lloyd":
         n = len(features)
         sets, costs = _lloyd(points, n, _seed(points, features, n, k, n_starts, seed, 2 + int(math.log(k))), max_iter)
