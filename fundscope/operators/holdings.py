@@ -24,7 +24,9 @@ def latest_versions(holdings: DataFrame, cutoff=None, key=KEY, version="update_t
     With ``cutoff`` only deliveries at or before it count (the table as known then).
     """
     if cutoff is not None:
-        holdings = holdings.where(F.col(version) <= F.lit(cutoff).cast(holdings.schema[version].dataType))
+        # built from text, the cutoff is a wall-clock time whatever the session time zone
+        text = cutoff.isoformat(sep=" ") if hasattr(cutoff, "isoformat") else str(cutoff)
+        holdings = holdings.where(F.col(version) <= F.lit(text).cast(holdings.schema[version].dataType))
     others = [c for c in holdings.columns if c not in key]
     return (holdings.groupBy(*key)
             .agg(F.max_by(F.struct(*others), F.col(version)).alias("_v"))
