@@ -3,7 +3,8 @@
 A table is a Parquet dataset partitioned by derived columns (by default the
 month of ``date``; a hash bucket of a unit column can be added so that a late
 row of one fund rewrites only that fund's bucket). An upsert reads only the
-stored partitions the new rows touch, merges them with the new rows and
+stored partitions the new rows touch (their few partition values become a
+partition filter), merges them with the new rows and
 rewrites exactly those partitions through Spark's dynamic partition overwrite;
 all other partitions are left as they were.
 
@@ -72,6 +73,35 @@ class KeyedTable:
     def _tag(self, df: DataFrame) -> DataFrame:
         return df.select("*", *[e.alias(n) for n, e in self.partitions.items()])
 
+    def _stored_in(self, touched: DataFrame, columns: list[str]) -> DataFrame:
+        """Stored rows of the partitions named by ``touched`` (partition columns only).
+
+        The partition values are few (months x buckets), so they are collected and become
+        a partition filter: only those folders are listed and read.
+        """
+        parts = list(self.partitions.keys())
+        stored = self.spark.read.parquet(self.path).select(*columns, *parts)
+        if not parts:
+            return stored
+        values = [r.asDict() for r in touched.distinct().collect()]
+        if not values:
+            return stored.where(F.lit(False))
+        cond = None
+        for v in values:
+            one = None
+            for c in parts:
+                term = F.col(c) == F.lit(v[c])
+                one = term if one is None else one & term
+            cond = one if cond is None else cond | one
+        return stored.where(cond)
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """Stored rows of the given groups (e.g. ``date, unit_id`` rows), reading only their
+        partitions; the partition columns must derive from the group columns."""
+        columns = [c for c in self.spark.read.parquet(self.path).columns if c not in self.partitions]
+        stored = self._stored_in(self._tag(groups).select(*self.partitions.keys()), columns)
+        return stored.join(groups, groups.columns, "left_semi").select(*columns)
+
     def _write(self, df: DataFrame) -> None:
         if self.partitions:
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -95,12 +125,10 @@ class KeyedTable:
         if not self.exists():
             self._write(new)
             return
-        stored = self.spark.read.parquet(self.path).select(*columns, *parts)
         touched = new.select(*parts)
         if replace_groups is not None:
             touched = touched.unionByName(self._tag(replace_groups).select(*parts))
-        if parts:
-            stored = stored.join(F.broadcast(touched.distinct()), parts, "left_semi")
+        stored = self._stored_in(touched, columns)
         if replace_groups is not None:
             merged = stored.join(replace_groups, replace_groups.columns, "left_anti").unionByName(new)
         elif self.version_col:
@@ -119,10 +147,10 @@ class KeyedTable:
         columns = new.columns
         parts = list(self.partitions.keys())
         new = self._tag(new)
-        stored = self.spark.read.parquet(self.path).select(*columns, *parts)
         in_range = (F.col(date_col) >= F.lit(begin)) & (F.col(date_col) <= F.lit(end))
-        touched = new.select(*parts).unionByName(stored.where(in_range).select(*parts)).distinct()
-        stored = stored.join(F.broadcast(touched), parts, "left_semi")
+        everything = self.spark.read.parquet(self.path).select(*columns, *parts)
+        touched = new.select(*parts).unionByName(everything.where(in_range).select(*parts))
+        stored = self._stored_in(touched, columns)
         keep = stored.where(~in_range)
         if scope is not None:
             keep = keep.unionByName(stored.where(in_range).join(scope, scope.columns, "left_anti"))

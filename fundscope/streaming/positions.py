@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 from ..plans import factors as fac
 from ..plans import holdings as ph
 from ..plans import industry as pi
-from ..session import small
 from ..sources.keyed_table import KeyedTable, by_month
 
 GROUP = ["date", "unit_id"]
@@ -70,7 +69,7 @@ def _derived_stream(spark, landing, positions_path, result_path, result_key, che
         batch = batch.persist()
         positions.upsert(batch)
         touched = batch.select(*GROUP).distinct().persist()
-        current = positions.read().join(small(touched), GROUP, "left_semi")
+        current = positions.read_groups(touched)
         result.upsert(compute(current), replace_groups=touched)
         touched.unpersist()
         batch.unpersist()
