@@ -22,7 +22,7 @@ RULES = {
     "rule3": {"frequency": 5, "card_spend": 1},
 }
 
-# Column names of the original GB18030 applicant file, mapped to ours.
+# Column names of the GB18030 applicant file, mapped to ours.
 SOURCE_NAMES = {
     "瑕疵户": "flawed_account", "逾期": "overdue", "呆账": "bad_debt", "强制停卡记录": "forced_stop",
     "退票": "bounced_check", "拒往记录": "refused_record", "借款余额": "loan_balance",

@@ -113,7 +113,7 @@ def credit_segment_assign_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return seg.nearest_fixed(rows, cr.HISTORY, history_stats(df))
 
 
-# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+# -- equivalent SQL (DuckDB, over the input tables as views) --------------------------------
 
 _COLS = ", ".join(cr.COLUMNS)
 RULE1_SQL = ("(overdue = 1 AND bad_debt = 1 AND forced_stop = 1 AND bounced_check = 1 AND refused_record = 1 "

@@ -149,7 +149,7 @@ def barra_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
                     F.try_divide("covered_weight", "total_weight").alias("coverage"), "n_positions", "n_covered")
 
 
-# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+# -- equivalent SQL (DuckDB, over the input tables as views) --------------------------------
 
 _CURRENT = """SELECT * FROM unit_holdings
 QUALIFY ROW_NUMBER() OVER (PARTITION BY unit_id, date, stk_code ORDER BY update_time DESC) = 1"""

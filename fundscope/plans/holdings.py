@@ -107,7 +107,7 @@ def holdings_wide_export(spark: SparkSession, sf_dir: str, unit_id: int | None =
             .orderBy("unit_id", "date"))
 
 
-# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+# -- equivalent SQL (DuckDB, over the input tables as views) --------------------------------
 
 HOLDINGS_CURRENT_UPSERT_SQL = """
 SELECT unit_id, date, stk_code, amount, mv, weight, update_time FROM unit_holdings

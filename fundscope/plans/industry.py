@@ -85,7 +85,7 @@ def industry_allocation_for_user(spark: SparkSession, sf_dir: str, user_code: st
     return allocation_frame(spark, sf_dir, units=units)
 
 
-# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+# -- equivalent SQL (DuckDB, over the input tables as views) --------------------------------
 
 # Current version of every holding: the row with the greatest update_time per key.
 CURRENT_HOLDINGS_SQL = """

@@ -292,7 +292,7 @@ def valuation_nonfinite_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.where((F.col("n_null") + F.col("n_nan") + F.col("n_pos_inf") + F.col("n_neg_inf")) > 0)
 
 
-# -- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+# -- equivalent SQL (DuckDB, over the input tables as views) --------------------------------
 
 QUOTE_REFRESH_SQL = """
 SELECT DISTINCT ON (date, stk_code) * FROM (

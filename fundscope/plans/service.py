@@ -1,6 +1,6 @@
 """Service entry points: run a job named by its code for a user's units, and reruns.
 
-The job codes are those of the original update service. Each factor and
+The job codes are those of the update service. Each factor and
 allocation job writes its keyed result tables; each data-load code copies a
 source range into its keyed table. A run reports one status row per table
 written.

@@ -4,7 +4,7 @@ import pytest
 
 from fundscope.plans import factors
 
-from . import reference_factors as ref
+from . import brute_force_factors as ref
 from .compare import assert_same
 
 JOBS = [

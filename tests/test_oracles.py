@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB over the same tables."""
+"""Each query against equivalent SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -58,6 +58,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql, key):
+def test_matches_equivalent_sql(spark, data_root, folder, query, sql, key):
     base = f"{data_root}/{folder}"
     assert_same(query(spark, base), duck(base, sql), key, rtol=1e-7 if "volatility" in query.__name__ else 1e-9)
