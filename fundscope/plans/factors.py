@@ -90,7 +90,7 @@ def barra_frame(spark: SparkSession, base: str, begin=None, end=None, units=None
         current = common.current_holdings(spark, base, begin, end, units)
     positions = (current.where((F.col("mv") > 0) & ~F.isnan("mv"))
                  .select("unit_id", "date", "stk_code", not_nan("weight").alias("weight")))
-    styles = mk.style_rows(spark, base, begin, end)
+    styles = mk.style_rows(spark, base, begin, end, dedupe=False)
     return ex.style_exposure(positions, styles, STYLE)
 
 
@@ -137,7 +137,7 @@ def barra_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of each unit's long weight that has a usable style row."""
     cur = common.current_holdings(spark, sf_dir)
     pos = cur.where((F.col("mv") > 0) & ~F.isnan("mv") & not_nan("weight").isNotNull())
-    styles = (mk.style_rows(spark, sf_dir).where(F.col("size").isNotNull())
+    styles = (mk.style_rows(spark, sf_dir, dedupe=False).where(F.col("size").isNotNull())
               .select("date", "stk_code", F.lit(True).alias("_cov")))
     j = pos.join(styles, ["date", "stk_code"], "left")
     cov = F.col("_cov").isNotNull()

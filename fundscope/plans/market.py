@@ -211,9 +211,11 @@ def valuation_rows(spark: SparkSession, base: str, begin=None, end=None) -> Data
     return a.unionByName(h)
 
 
-def style_rows(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
+def style_rows(spark: SparkSession, base: str, begin=None, end=None, dedupe: bool = True) -> DataFrame:
+    """Style exposures in range. The style table holds one row per (date, stk_code); with
+    ``dedupe=False`` that is relied on, so later filters (``size IS NOT NULL``) reach the scan."""
     b = between(load(spark, base, "barra_cne5", ["date", "stk_code", *STYLE_FIELDS]), begin, end)
-    return b.dropDuplicates(["date", "stk_code"])
+    return b.dropDuplicates(["date", "stk_code"]) if dedupe else b
 
 
 def refresh(spark: SparkSession, rows: DataFrame, table_path: str, key=("date", "stk_code")) -> DataFrame:
