@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -224,7 +224,3 @@ def nearest_fixed(df: DataFrame, features: list[str], stats, centres=FIXED_HISTO
         cands.append(F.struct(F.sqrt(d2).alias("d"), F.lit(i).alias("i")))
     best = F.array_min(F.array(*cands))
     return scored.select("row_id", best["i"].cast("int").alias("cluster"), best["d"].alias("distance"))
-
-
-def vector_column_to_array(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, vector_to_array(column))

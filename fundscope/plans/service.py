@@ -20,7 +20,6 @@ from ..sources.tables import as_date, between, load, months_before
 from . import common
 from . import factors as fac
 from . import industry as pi
-from . import market as mk
 
 STATUS_SCHEMA = ("factor_code string, table_name string, user_code string, begin_date date, end_date date, "
                  "n_units bigint, rows_in_range bigint, success boolean, message string")

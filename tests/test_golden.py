@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundscope.functions.scalar import listing_years, reciprocal, safe_log
 from fundscope.operators import credit as cr

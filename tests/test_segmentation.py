@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fundscope.operators import credit as cr
 from fundscope.operators import segmentation as seg

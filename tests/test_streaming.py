@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from fundscope.plans import holdings as ph
 from fundscope.streaming import positions as sp
