@@ -5,9 +5,10 @@ distinct points. K-means is fit on those points weighted by their counts, which
 gives the same centres and cost as a fit on every row, at a size set by the code
 space instead of the number of applicants. Seeding is greedy k-means++ (weighted
 draws done as one aggregate each) and every Lloyd step is one aggregation by
-nearest centre, so only the k centres ever reach the driver. Several seeded
-starts run concurrently and the lowest cost wins; clusters are then numbered by
-the lexicographic order of their centres, and labels are joined back to the rows.
+nearest centre, so only the k centres ever reach the driver. All seeded starts
+share the same jobs (their centres travel as one constant) and the lowest cost
+wins; clusters are then numbered by the lexicographic order of their centres,
+and labels are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -49,10 +50,6 @@ class Segmentation:
     cost: float
 
 
-def _z_array(features, stats):
-    return F.array(*[zscore(c, *stats[c]) for c in features])
-
-
 def _point(n: int) -> Column:
     return F.array(*[F.col(f"_z{i}") for i in range(n)])
 
