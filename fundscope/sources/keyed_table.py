@@ -48,6 +48,24 @@ def with_bucket(parts: dict[str, Column], column: str, n: int) -> dict[str, Colu
     return {**parts, "part_bucket": F.pmod(F.xxhash64(F.col(column)), F.lit(n)).cast("int")}
 
 
+def _partition_filter(parts: list[str], values: list[dict]) -> Column:
+    """A filter on partition columns matching exactly the given value combinations:
+    one IN list for the last column per combination of the others (one term per month)."""
+    if len(parts) == 1:
+        return F.col(parts[0]).isin(sorted({v[parts[0]] for v in values}))
+    head, last = parts[:-1], parts[-1]
+    groups: dict[tuple, set] = {}
+    for v in values:
+        groups.setdefault(tuple(v[c] for c in head), set()).add(v[last])
+    cond = None
+    for key, lasts in sorted(groups.items()):
+        term = F.col(last).isin(sorted(lasts))
+        for c, x in zip(head, key):
+            term = term & (F.col(c) == F.lit(x))
+        cond = term if cond is None else cond | term
+    return cond
+
+
 @dataclass
 class KeyedTable:
     spark: SparkSession
@@ -88,14 +106,7 @@ class KeyedTable:
         values = [r.asDict() for r in touched.distinct().collect()]
         if not values:
             return stored.where(F.lit(False))
-        cond = None
-        for v in values:
-            one = None
-            for c in parts:
-                term = F.col(c) == F.lit(v[c])
-                one = term if one is None else one & term
-            cond = one if cond is None else cond | one
-        return stored.where(cond)
+        return stored.where(_partition_filter(parts, values))
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """Stored rows of the given groups (e.g. ``date, unit_id`` rows), reading only their
