@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import decontaminate, language, lines, neighbours, pieces, quality, secrets, substrings
+from fundscope.llm import decontaminate, language, lines, neighbours, ngram_join, pieces, quality, scoring, secrets, substrings
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -86,3 +86,15 @@ def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each document without the passages of twenty words or more that appeared before, as counts and a digest."""
     kept = substrings.remove_repeats(_table(spark, tables, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of each document by models that learned from six folds of seven."""
+    held_out = _remainder("doc_id", 7) == 2
+    found = scoring.score(_table(spark, tables, "documents").select("doc_id", "text"), ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 in 100 of their four-word shingles."""
+    return ngram_join.similar_groups(_table(spark, tables, "documents"), size=4, percent=85)

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.llm.packed import answers, packed, sharded, unpacked
 from fundscope.llm.text import Words, mix, words
 
 #: Rounds of pairing. Later symbols depend on more words than most windows have.
@@ -118,33 +119,12 @@ class _Shard:
         return mix(total, 3)
 
 
-def _packed(bucket: np.ndarray, buckets: int, shard: int, columns: dict[str, np.ndarray]) -> pa.Table:
-    """One row for each bucket with its part of each column."""
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    full = np.flatnonzero(np.diff(edges))
-    parts = {n: pa.array([x[order[edges[b] : edges[b + 1]]].tobytes() for b in full], pa.binary()) for n, x in columns.items()}
-    return pa.table({"bucket": pa.array(full, pa.int32()), "shard": pa.array(np.full(len(full), shard), pa.int32()), **parts})
-
-
-def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-
-
-def _answers(rows: pa.Table, sizes: list[int], code: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    """The chosen codes, sent back to the shards that they came from."""
-    edges = np.cumsum([0, *sizes])
-    parts = [code[a:b][chosen[a:b]].tobytes() for a, b in zip(edges, edges[1:])]
-    return pa.table({"shard": rows.column("shard"), "code": pa.array(parts, pa.binary())})
-
-
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 20) -> DataFrame:
     """Rows (doc_id, text, n_words, n_removed): each text without the words of windows that also start earlier.
 
     Earlier means in a smaller id, or before in the same text. Words that stay are joined by one space.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = docs.select(F.pmod(F.xxhash64(doc_id), F.lit(4 * parts)).cast("int").alias("shard"), F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).groupBy("shard")
+    shards, parts = sharded(docs, doc_id, text)
 
     def symbols(rows: pa.Table) -> pa.Table:
         own = _Shard(rows, size)
@@ -154,39 +134,39 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         first = np.flatnonzero(np.concatenate([[True], symbol[1:] != symbol[:-1]])) if len(symbol) else np.empty(0, int)
         twice = np.maximum.reduceat(place, first) != np.minimum.reduceat(place, first) if len(first) else np.empty(0, bool)
         code = symbol[first]
-        return _packed((code % np.uint64(parts)).astype(int), parts, rows.column("shard")[0].as_py(), {"code": code, "twice": twice})
+        return packed((code % np.uint64(parts)).astype(int), parts, rows.column("shard")[0].as_py(), {"code": code, "twice": twice})
 
     def shared(rows: pa.Table) -> pa.Table:
-        code, twice = _unpacked(rows, "code", np.uint64), _unpacked(rows, "twice", bool)
+        code, twice = unpacked(rows, "code", np.uint64), unpacked(rows, "twice", bool)
         _, place, count = np.unique(code, return_inverse=True, return_counts=True)
-        return _answers(rows, [len(x) // 8 for x in rows.column("code").to_pylist()], code, twice | (count[place] > 1))
+        return answers(rows, [len(x) // 8 for x in rows.column("code").to_pylist()], code, twice | (count[place] > 1))
 
-    def candidates(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def candidates(rows: pa.Table, replies: pa.Table) -> pa.Table:
         own = _Shard(rows, size) if rows.num_rows else None
-        if own is None or not answers.num_rows:
-            return _packed(np.empty(0, int), parts, 0, {x: np.empty(0, np.int64) for x in ("code", "doc", "start")})
+        if own is None or not replies.num_rows:
+            return packed(np.empty(0, int), parts, 0, {x: np.empty(0, np.int64) for x in ("code", "doc", "start")})
         symbol, _ = representatives(own.words, own.starts, size)
-        which = np.flatnonzero(np.isin(symbol, _unpacked(answers, "code", np.uint64)))
+        which = np.flatnonzero(np.isin(symbol, unpacked(replies, "code", np.uint64)))
         code, first = np.unique(own.windows(which, size), return_index=True)
         order = np.argsort(first)
         code, which = code[order], which[first[order]]
-        return _packed((code % np.uint64(parts)).astype(int), parts, rows.column("shard")[0].as_py(), {"code": code, "doc": own.ids[own.text[which]], "start": own.within[which].astype(np.int32)})
+        return packed((code % np.uint64(parts)).astype(int), parts, rows.column("shard")[0].as_py(), {"code": code, "doc": own.ids[own.text[which]], "start": own.within[which].astype(np.int32)})
 
     def later(rows: pa.Table) -> pa.Table:
-        code, doc, start = _unpacked(rows, "code", np.uint64), _unpacked(rows, "doc", np.int64), _unpacked(rows, "start", np.int32)
+        code, doc, start = unpacked(rows, "code", np.uint64), unpacked(rows, "doc", np.int64), unpacked(rows, "start", np.int32)
         order = np.lexsort((start, doc, code))
         again = np.zeros(len(code), bool)
         again[order[1:]] = code[order[1:]] == code[order[:-1]]
-        return _answers(rows, [len(x) // 8 for x in rows.column("code").to_pylist()], code, again)
+        return answers(rows, [len(x) // 8 for x in rows.column("code").to_pylist()], code, again)
 
-    def cleaned(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def cleaned(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return pa.table({"doc": pa.array([], pa.int64()), "text": pa.array([], pa.string()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64())})
         own = _Shard(rows, size)
         code = own.windows(np.arange(len(own.starts)), size)
         again = np.ones(len(code), bool)
         again[np.unique(code, return_index=True)[1]] = False
-        again |= np.isin(code, _unpacked(answers, "code", np.uint64))
+        again |= np.isin(code, unpacked(replies, "code", np.uint64))
         cover = np.zeros(len(own.words.hash) + 1, np.int64)
         cover[own.starts[again]] += 1
         np.subtract.at(cover, own.starts[again] + size, 1)
