@@ -70,7 +70,7 @@ def grow(sample: np.ndarray, leaf: int, random: np.random.Generator) -> Tree:
         if parent:
             children[parent[0]][parent[1]] = node
     size = sample.shape[1] if sample.ndim == 2 else 0
-    return Tree(np.array(normals).reshape(-1, size), np.array(middles), np.array(children, int).reshape(-1, 2), leaves)
+    return Tree(np.array(normals).reshape(len(normals), size), np.array(middles), np.array(children, int).reshape(len(children), 2), leaves)
 
 
 def visit(trees: list[Tree], query: np.ndarray, count: int) -> list[tuple[int, int]]:

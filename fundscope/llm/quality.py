@@ -59,7 +59,7 @@ def weigh(docs: DataFrame, ratio: np.ndarray, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text):
             at, bucket = _features(batch.column(text), len(sent.value))
-            total = np.bincount(at, sent.value[bucket], batch.num_rows)
+            total = np.bincount(at, sent.value[bucket], batch.num_rows).astype(float)
             count = np.bincount(at, minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total), pa.array(count, pa.int64())], [*batch.schema.names, weight, grams])
 

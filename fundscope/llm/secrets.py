@@ -70,14 +70,18 @@ def train(samples: DataFrame) -> list[float]:
     Only the counts of the steps, a fixed number of them, reach the driver. Null values and labels are left out.
     """
     steps = samples.where("value is not null and is_random is not null").select("is_random", F.explode(_moves(F.col("value"))).alias("move"))
-    counts = {True: [0.5] * len(STATES) ** 2, False: [0.5] * len(STATES) ** 2}
+    size = len(STATES)
+    counts = {label: [[0] * size for _ in STATES] for label in (True, False)}
     for row in steps.groupBy("is_random", "move").count().collect():
-        counts[row["is_random"]][row["move"]] += row["count"]
-    logs = []
-    for of in (counts[True], counts[False]):
-        rows = [of[k : k + len(STATES)] for k in range(0, len(of), len(STATES))]
-        logs.append([math.log(x / sum(row)) for row in rows for x in row])
-    return [a - b for a, b in zip(*logs)]
+        counts[row["is_random"]][row["move"] // size][row["move"] % size] = row["count"]
+    random, ordinary = (_chances(counts[label]) for label in (True, False))
+    return [math.log(x / y) for x, y in zip(random, ordinary)]
+
+
+def _chances(counts: list[list[int]], weight: float = 5.0) -> list[float]:
+    """Chance of each step; where few were seen, the characters' own frequency decides."""
+    seen = [sum(column) + 0.5 for column in zip(*counts)]
+    return [(n + weight * one / sum(seen)) / (sum(row) + weight) for row in counts for n, one in zip(row, seen)]
 
 
 def log_ratio(value: Column, model: list[float]) -> Column:

@@ -22,7 +22,7 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray]):
         sizes = np.array([len(x) for x in sets])
         self.order = np.argsort(sizes, kind="stable")
-        words = max(1, 1 << int(np.ceil(np.log2(max(1, 4 * sizes.max()) / 64))))
+        words = 1 << max(0, int(np.ceil(np.log2(max(1, sizes.max()) / 16))))
         bits = np.zeros((len(sets), words * 64), bool)
         for row, i in enumerate(self.order):
             bits[row, (sets[i] % np.uint64(words * 64)).astype(int)] = True
