@@ -120,7 +120,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = stored(_sketches(texts, size), "sketches")
     known = sketches.where("n > 0 and doc is not null")
-    firsts = known.groupBy("n", "high", "low").agg(F.min("doc").alias("first"))
+    firsts = stored(known.groupBy("n", "high", "low").agg(F.min("doc").alias("first")), "firsts")
     single = known.join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
     members = stored(single.select("doc", F.posexplode("bands").alias("band", "key")), "members")
     blocks = stored(members.groupBy("key").agg(F.count("*").alias("docs"), F.min("doc").alias("pivot"), F.min("band").alias("band"), F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("who")).where("docs > 1"), "blocks")
