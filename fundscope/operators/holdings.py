@@ -28,9 +28,8 @@ def latest_versions(holdings: DataFrame, cutoff=None, key=KEY, version="update_t
         text = cutoff.isoformat(sep=" ") if hasattr(cutoff, "isoformat") else str(cutoff)
         holdings = holdings.where(F.col(version) <= F.lit(text).cast(holdings.schema[version].dataType))
     others = [c for c in holdings.columns if c not in key]
-    return (holdings.groupBy(*key)
-            .agg(F.max_by(F.struct(*others), F.col(version)).alias("_v"))
-            .select(*key, *[F.col("_v")[c].alias(c) for c in others]))
+    # one aggregate per column keeps this a hash aggregate, and columns that a job doesn't use leave the scan
+    return holdings.groupBy(*key).agg(*[F.max_by(c, version).alias(c) for c in others])
 
 
 def long_positions(holdings: DataFrame) -> DataFrame:

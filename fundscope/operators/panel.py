@@ -10,8 +10,9 @@ The grid is generated per stock with ``sequence`` and matched to the (small,
 broadcast) set of panel dates, then unioned with the observations; one window
 sorted by (stock, date) fills every column at once. No cross join is planned.
 
-Rolling means and deviations use running sums differenced with ``lag(T)``:
-O(rows) instead of O(rows x T) for sliding frames.
+Rolling means and deviations cut a stock's rows into blocks of T. A window of T rows
+is the end of one block and the start of the next, so it is the sum of two running
+sums: O(rows) instead of O(rows x T), and no value outside a window can touch it.
 """
 
 from __future__ import annotations
@@ -34,15 +35,6 @@ def by_stock():
     return Window.partitionBy("stk_code").orderBy("date")
 
 
-def running():
-    return by_stock().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def one_per_key(df: DataFrame, key=KEY) -> DataFrame:
-    """Rows equal in ``key`` are exact repeats; keep one (map-side combined)."""
-    return df.dropDuplicates(key)
-
-
 def panel_dates(*frames: DataFrame) -> DataFrame:
     """Distinct dates of the given frames: the rows a rolling window counts."""
     dates = None
@@ -87,10 +79,6 @@ def forward_fill(obs: DataFrame, dates: DataFrame, values: list[str], end: dt.da
     return filled
 
 
-def _diff(running_col: str, t: int) -> Column:
-    return F.col(running_col) - F.coalesce(F.lag(running_col, t).over(by_stock()), F.lit(0))
-
-
 def daily_return(price: str = "adj_close") -> Column:
     """p(d) / p(previous panel date) - 1; NULL when either is NULL or the previous is 0."""
     return F.try_divide(F.col(price), F.lag(price, 1).over(by_stock())) - F.lit(1.0)
@@ -105,28 +93,39 @@ def distance_from_high(t: int = 243, price: str = "adj_close") -> Column:
     return F.try_divide(F.col(price), F.max(price).over(frame)) - F.lit(1.0)
 
 
-def with_running(df: DataFrame, x: str, squares: bool) -> DataFrame:
-    """Add running sum, running count (and running sum of squares) of ``x`` per stock."""
-    v = F.col(x)
-    cols = [F.sum(F.coalesce(v, F.lit(0.0))).over(running()).alias(f"_s1_{x}"),
-            F.count(v).over(running()).alias(f"_n_{x}")]
+def with_sums(df: DataFrame, x: str, horizons, squares: bool = False) -> DataFrame:
+    """Add for each horizon T the count and sum (and sum of squares) of ``x`` over the last T rows of a stock."""
+    v, first, last = F.col(x), Window.unboundedPreceding, Window.unboundedFollowing
+    terms = {"n": F.when(v.isNotNull(), 1.0).otherwise(0.0), "s1": F.coalesce(v, F.lit(0.0))}
     if squares:
-        cols.append(F.sum(F.coalesce(v * v, F.lit(0.0))).over(running()).alias(f"_s2_{x}"))
-    return df.select("*", *cols)
+        terms["s2"] = F.coalesce(v * v, F.lit(0.0))
+    columns = df.columns
+    df = df.withColumn("_row", F.row_number().over(by_stock()) - 1)
+    for t in horizons:
+        df = df.withColumn(f"_block{t}", F.floor(F.col("_row") / t))
+        block = Window.partitionBy("stk_code", f"_block{t}").orderBy("date")
+        df = df.select("*", *[F.sum(e).over(block.rowsBetween(first, 0)).alias(f"_start_{k}_{t}") for k, e in terms.items()],
+                       *[F.sum(e).over(block.rowsBetween(0, last)).alias(f"_end_{k}_{t}") for k, e in terms.items()])
+    sums = []
+    for t in horizons:
+        whole = F.col("_row") % t == t - 1
+        for k in terms:
+            start = F.col(f"_start_{k}_{t}")
+            before = F.lag(f"_end_{k}_{t}", t - 1).over(by_stock())
+            sums.append(F.when(whole, start).otherwise(start + before).alias(f"_{k}_{x}_{t}"))
+    return df.select(*columns, *sums)
 
 
 def rolling_mean(x: str, t: int) -> Column:
     """Mean of ``x`` over the last ``t`` rows; NULL unless all ``t`` values are present."""
-    n = _diff(f"_n_{x}", t)
-    return F.when(n == t, _diff(f"_s1_{x}", t) / F.lit(float(t)))
+    return F.when(F.col(f"_n_{x}_{t}") == t, F.col(f"_s1_{x}_{t}") / F.lit(float(t)))
 
 
 def rolling_std(x: str, t: int, scale: float = 1.0) -> Column:
     """Sample deviation of ``x`` over the last ``t`` rows times ``scale``; NULL unless all present."""
-    n = _diff(f"_n_{x}", t)
-    s1, s2 = _diff(f"_s1_{x}", t), _diff(f"_s2_{x}", t)
+    s1, s2 = F.col(f"_s1_{x}_{t}"), F.col(f"_s2_{x}_{t}")
     var = (s2 - s1 * s1 / F.lit(float(t))) / F.lit(float(t - 1))
-    return F.when(n == t, F.sqrt(F.greatest(var, F.lit(0.0))) * F.lit(scale))
+    return F.when(F.col(f"_n_{x}_{t}") == t, F.sqrt(F.greatest(var, F.lit(0.0))) * F.lit(scale))
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:
@@ -140,7 +139,7 @@ def price_factors(prices: DataFrame, horizons=HORIZONS, mom=True, std=True, dist
     """
     df = prices.withColumn("ret", daily_return())
     if std:
-        df = with_running(df, "ret", squares=True)
+        df = with_sums(df, "ret", horizons, squares=True)
     cols = []
     if distance:
         cols.append(distance_from_high(ANNUALIZE).alias("distance_1y"))
@@ -155,6 +154,6 @@ def price_factors(prices: DataFrame, horizons=HORIZONS, mom=True, std=True, dist
 def turnover_factors(panel: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Mean turnover ``vol / free shares`` over each horizon on a filled panel with ``vol, shares``."""
     df = panel.withColumn("turn", F.try_divide(F.col("vol"), F.col("shares")))
-    df = with_running(df, "turn", squares=False)
+    df = with_sums(df, "turn", horizons)
     cols = [rolling_mean("turn", t).alias(f"turn{t}") for t in horizons]
     return drop_helpers(df.select("*", *cols))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import not_nan
 from ..operators import holdings as hold
 from ..operators import industry as ind
-from ..session import new_work_dir, scalar, small
+from ..session import new_work_dir, small
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import as_date, between, load
 
@@ -77,18 +77,16 @@ def market_rows(spark: SparkSession, base: str, table: str, columns: dict, begin
     return df.select("date", "stk_code", *[not_nan(s).alias(o) for o, s in columns.items()])
 
 
-def first_value(spark: SparkSession, base: str, table: str, column, fn=F.min):
-    return scalar(load(spark, base, table, [column]), fn(column))
-
-
 def save_result(spark: SparkSession, df: DataFrame, name: str, key: list[str],
-                store: str | None = None) -> DataFrame:
+                store: str | None = None, replace_groups: list[str] | None = None) -> DataFrame:
     """Upsert ``df`` into the keyed result table ``name`` and return the stored table.
 
+    With ``replace_groups`` the new rows replace all stored rows of their groups.
+
     ``store`` is the folder of result tables; by default a fresh folder under the
     session's shared folder.
     """
     root = store or new_work_dir(spark, "results")
     table = KeyedTable(spark, f"{root}/{name}", key=key)
-    table.upsert(df)
+    table.upsert(df, replace_groups)
     return table.read_columns(df.columns)

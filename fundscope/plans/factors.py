@@ -5,22 +5,20 @@ Every job runs all units in one plan:
 1. resolve the current version of each holding in the date range;
 2. build the merged A-share/Hong Kong stock panel over a lookback so that
    forward fills and rolling windows are complete at the range start;
-3. restrict the panel to the range and to dates that have holdings, turn
-   infinities into NULL and clip each date's cross-section twice (whole
-   market, held or not);
+3. restrict the panel to the range, turn infinities into NULL and clip each
+   date's cross-section twice (whole market, held or not);
 4. weight each factor by position over the unit's long holdings that have a
    value, each factor with its own denominator.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import finite, not_nan, reciprocal, safe_log
 from ..operators import crosssection as xs
 from ..operators import exposure as ex
-from ..session import days_between, small
 from ..sources.tables import between, days_before, months_before
 from . import common
 from . import market as mk
@@ -36,10 +34,9 @@ TABLES = {"basic": "unit_factor_basic", "tech": "unit_factor_tech", "value": "un
 
 
 def _exposure(current: DataFrame, panel: DataFrame, factors: list[str], begin, end) -> DataFrame:
+    """Exposures from a panel that may hold a stock's factors of a date in several rows."""
     longs = common.positions_for_factors(current)
-    held_dates = small(longs.select("date").distinct(), known_rows=days_between(begin, end))
-    panel = between(panel, begin, end).join(held_dates, "date", "left_semi")
-    panel = panel.select("date", "stk_code", *[finite(f).alias(f) for f in factors])
+    panel = between(panel, begin, end).groupBy("date", "stk_code").agg(*[F.max(finite(f)).alias(f) for f in factors])
     clipped = xs.winsorize(panel, factors)
     return ex.portfolio_exposure(longs, clipped, factors).select("date", "unit_id", *factors)
 
@@ -121,6 +118,15 @@ def fund_factor_barra(spark: SparkSession, sf_dir: str) -> DataFrame:
     return common.save_result(spark, barra_frame(spark, sf_dir), TABLES["barra"], RESULT_KEY)
 
 
+def unit_style_drift(spark: SparkSession, sf_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Change of each unit's style exposures since its previous date; larger ones than the threshold are flagged."""
+    rows = barra_frame(spark, sf_dir).unpivot(["date", "unit_id"], STYLE, "factor", "exposure")
+    before = F.lag("exposure").over(Window.partitionBy("unit_id", "factor").orderBy("date"))
+    change = F.round(F.col("exposure") - F.col("prev_exposure"), 9)
+    return (rows.withColumn("prev_exposure", before).withColumn("change", change)
+            .withColumn("flagged", F.coalesce(F.abs("change") > threshold, F.lit(False))))
+
+
 def unit_exposure_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Same-day position-weighted total market value: no fill, no clipping."""
     longs = common.positions_for_factors(common.current_holdings(spark, sf_dir))

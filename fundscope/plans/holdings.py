@@ -87,24 +87,14 @@ def holdings_correction_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hold.correction_report(load(spark, sf_dir, "unit_holdings", COLUMNS))
 
 
-def holdings_wide_export(spark: SparkSession, sf_dir: str, unit_id: int | None = None,
-                         max_columns: int = 10_000) -> DataFrame:
-    """Date x stock weight matrix per unit for desk tools (current, non-null weights).
-
-    One row per (unit_id, date) with one column per stock code held by any unit.
-    The pivot values are the distinct stock codes, checked against ``max_columns``
-    before pivoting; keys are unique per cell, so ``first`` is exact.
-    """
-    cur = common.current_holdings(spark, sf_dir)
+def holdings_wide_export(spark: SparkSession, sf_dir: str, unit_id: int | None = None) -> DataFrame:
+    """Date x stock weight matrix of each unit for desk tools: one row per unit and date, with a map
+    from stock code to weight. Missing weights are left out; any number of stocks fits."""
+    cur = common.current_holdings(spark, sf_dir).where(F.col("weight").isNotNull())
     if unit_id is not None:
         cur = cur.where(F.col("unit_id") == F.lit(unit_id))
-    codes = cur.select("stk_code").distinct()
-    n = codes.limit(max_columns + 1).count()
-    if n > max_columns:
-        raise ValueError(f"more than {max_columns} stock columns; export one unit at a time")
-    values = sorted(r[0] for r in codes.collect())
-    return (cur.groupBy("unit_id", "date").pivot("stk_code", values).agg(F.first("weight"))
-            .orderBy("unit_id", "date"))
+    cells = F.array_sort(F.collect_list(F.struct("stk_code", "weight")))
+    return cur.groupBy("unit_id", "date").agg(F.map_from_entries(cells).alias("weights"))
 
 
 # -- equivalent SQL (DuckDB, over the input tables as views) --------------------------------

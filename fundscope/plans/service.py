@@ -20,6 +20,7 @@ from ..sources.tables import as_date, between, load, months_before
 from . import common
 from . import factors as fac
 from . import industry as pi
+from . import refresh
 
 STATUS_SCHEMA = ("factor_code string, table_name string, user_code string, begin_date date, end_date date, "
                  "n_units bigint, rows_in_range bigint, success boolean, message string")
@@ -43,10 +44,14 @@ LOAD_CODES = {
                                       "effective_date"),
     "rawdata_stock.update_barra": ("barra_cne5", ["date", "stk_code"], "date"),
 }
-# Codes the service lists without a job behind them, or whose source data is not available.
-UNSUPPORTED = ("allocation.update_position_analysis", "rawdata_stock.update_consensus_forecast_a",
-               "rawdata_stock.update_consensus_forecast_hk", "rawdata_stock.update_dividend_a",
-               "rawdata_stock.update_dividend_hk")
+REFRESH_CODES = {
+    "rawdata_stock.update_consensus_forecast_a": (refresh.forecast_refresh, "consensus_forecast", "A", "date"),
+    "rawdata_stock.update_consensus_forecast_hk": (refresh.forecast_refresh, "consensus_forecast", "HK", "date"),
+    "rawdata_stock.update_dividend_a": (refresh.dividend_refresh, "dividend", "A", "announce_date"),
+    "rawdata_stock.update_dividend_hk": (refresh.dividend_refresh, "dividend", "HK", "announce_date"),
+}
+# A code that the service lists without a job behind it.
+UNSUPPORTED = ("allocation.update_position_analysis",)
 
 
 def _status(spark, code, table, user, begin, end, n_units, df, ok=True, message="done") -> DataFrame:
@@ -62,7 +67,7 @@ def _in_range(df: DataFrame, begin, end, column="date") -> DataFrame:
 def dispatch(spark: SparkSession, base: str, store: str, factor_code: str, user_code: str,
              begin=None, end=None) -> DataFrame:
     """Run the job named by ``factor_code`` over ``[begin, end]`` for all units of ``user_code``."""
-    units = common.units_of_user(spark, base, user_code).select("unit_id").persist()
+    units = common.units_of_user(spark, base, user_code).select("unit_id")
     n_units = units.count()
     if factor_code in FACTOR_CODES:
         kind = FACTOR_CODES[factor_code]
@@ -70,15 +75,13 @@ def dispatch(spark: SparkSession, base: str, store: str, factor_code: str, user_
         df = fac.FRAMES[kind](spark, base, begin, end, units)
         out = common.save_result(spark, df, fac.TABLES[kind], fac.RESULT_KEY, store=store)
         return _status(spark, factor_code, fac.TABLES[kind], user_code, begin, end, n_units,
-                       _in_range(out, begin, end))
+                       _in_range(out, begin, end).join(units, "unit_id", "left_semi"))
     if factor_code in ALLOCATION_CODES:
         begin, end = common.holding_span(spark, base, begin, end)
-        detail = pi.allocation_frame(spark, base, begin, end, units)
-        d = common.save_result(spark, detail, pi.DETAIL_TABLE, pi.DETAIL_KEY, store=store)
-        c = common.save_result(spark, ind.concentration(detail), pi.CR_TABLE, pi.CR_KEY, store=store)
-        return _status(spark, factor_code, pi.DETAIL_TABLE, user_code, begin, end, n_units,
-                       _in_range(d, begin, end)).unionByName(
-            _status(spark, factor_code, pi.CR_TABLE, user_code, begin, end, n_units, _in_range(c, begin, end)))
+        saved = pi.run_allocation(spark, base, store, begin, end, units)
+        detail, top = (_status(spark, factor_code, table, user_code, begin, end, n_units, rows)
+                       for table, rows in zip((pi.DETAIL_TABLE, pi.CR_TABLE), saved))
+        return detail.unionByName(top)
     if factor_code in LOAD_CODES:
         table, key, date_col = LOAD_CODES[factor_code]
         rows = load(spark, base, table)
@@ -90,6 +93,10 @@ def dispatch(spark: SparkSession, base: str, store: str, factor_code: str, user_
         t.upsert(rows)
         return _status(spark, factor_code, table, user_code, begin, end, n_units,
                        _in_range(t.read(), begin, end, date_col or "date"))
+    if factor_code in REFRESH_CODES:
+        job, table, market, date_col = REFRESH_CODES[factor_code]
+        rows = job(spark, base, begin, end, store).where(F.col("market") == market)
+        return _status(spark, factor_code, table, user_code, begin, end, n_units, _in_range(rows, begin, end, date_col))
     message = "no job for this code" if factor_code in UNSUPPORTED else "unknown factor_code"
     return _status(spark, factor_code, None, user_code, begin, end, n_units, None, False, message)
 

@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
+    elif not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     else:
         local = tempfile.mkdtemp(prefix="fundscope-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", local)

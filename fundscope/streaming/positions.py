@@ -33,7 +33,7 @@ def holding_schema(spark: SparkSession, base: str) -> StructType:
 
 
 def read_deliveries(spark: SparkSession, landing: str, schema: StructType,
-                    max_files_per_trigger: int | None = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,7 +49,7 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
 
 
 def positions_upsert_stream(spark: SparkSession, landing: str, positions_path: str, checkpoint: str,
-                            schema: StructType, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                            schema: StructType, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Fold every landed delivery into the positions table; returns the running query."""
     table = ph.positions_table(spark, positions_path)
 
@@ -78,7 +78,7 @@ def _derived_stream(spark, landing, positions_path, result_path, result_key, che
 
 def industry_allocation_stream(spark: SparkSession, base: str, landing: str, positions_path: str,
                                detail_path: str, checkpoint: str, schema: StructType,
-                               max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the industry detail table current from landed holding deliveries."""
     return _derived_stream(spark, landing, positions_path, detail_path, pi.DETAIL_KEY, checkpoint, schema,
                            lambda current: pi.allocation_from(spark, base, current), max_files_per_trigger)
@@ -86,7 +86,7 @@ def industry_allocation_stream(spark: SparkSession, base: str, landing: str, pos
 
 def style_exposure_stream(spark: SparkSession, base: str, landing: str, positions_path: str,
                           result_path: str, checkpoint: str, schema: StructType,
-                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep fund style exposures current from landed holding deliveries."""
     return _derived_stream(spark, landing, positions_path, result_path, fac.RESULT_KEY, checkpoint, schema,
                            lambda current: fac.barra_frame(spark, base, current=current), max_files_per_trigger)

@@ -17,7 +17,7 @@ from ..operators import segmentation as seg
 
 
 def assign_stream(spark: SparkSession, landing: str, schema: StructType, stats, out_path: str,
-                  checkpoint: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                  checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

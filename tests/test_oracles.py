@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundscope.plans import credit, factors, holdings, industry, market
+from fundscope.plans import credit, factors, holdings, industry, market, refresh
 
 from .compare import assert_same, duck
 
@@ -26,6 +26,9 @@ CASES = [
     (holdings.holdings_delivery_lag, holdings.HOLDINGS_DELIVERY_LAG_SQL, ["date"]),
     (holdings.holdings_correction_report, holdings.HOLDINGS_CORRECTION_REPORT_SQL, ["unit_id", "date", "stk_code"]),
     (holdings.unit_turnover, holdings.UNIT_TURNOVER_SQL, ["date", "unit_id"]),
+    (refresh.holdings_refresh_for_user, refresh.HOLDINGS_REFRESH_FOR_USER_SQL, ["unit_id", "date", "stk_code"]),
+    (refresh.dividend_refresh, refresh.DIVIDEND_REFRESH_SQL, ["market", "stk_code", "report_period"]),
+    (refresh.forecast_refresh, refresh.FORECAST_REFRESH_SQL, ["market", "date", "stk_code", "fiscal_year"]),
     (credit.credit_clean_rule1, credit.CREDIT_CLEAN_RULE1_SQL, ["row_id"]),
     (credit.credit_clean_rule2, credit.CREDIT_CLEAN_RULE2_SQL, ["row_id"]),
     (credit.credit_clean_rule3, credit.CREDIT_CLEAN_RULE3_SQL, ["row_id"]),
@@ -60,4 +63,4 @@ CASES = [
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_equivalent_sql(spark, data_root, folder, query, sql, key):
     base = f"{data_root}/{folder}"
-    assert_same(query(spark, base), duck(base, sql), key, rtol=1e-7 if "volatility" in query.__name__ else 1e-9)
+    assert_same(query(spark, base), duck(base, sql), key, rtol=1e-9)
