@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fundscope.llm import decontaminate, language, lines, ngram_join, pieces
 from fundscope.llm.queries import tokenizer
-from fundscope.llm.text import unused
 from fundscope.session import new_work_dir
 
 MODEL = "piece_bpe_32k.model"
@@ -47,9 +46,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with the ids of their pieces, and as text what those decode to."""
-    ids = unused(docs, "ids")
-    found = pieces.encode(docs, tokenizer(MODEL), ids=ids).drop("text")
-    return pieces.decode(found, tokenizer(MODEL), ids=ids, text="text")
+    found = pieces.encode(docs, tokenizer(MODEL), decoded="decoded")
+    ids, decoded = found.columns[-2:]
+    return found.select(*(F.col(decoded).alias(c) if c == "text" else F.col(c) for c in docs.columns), ids)
 
 
 STAGES = [

@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from fundscope.llm.text import sliced, unused
 
 SPACE = "▁"
-#: Segments that a task remembers with their ids, and the longest that it keeps.
-MEMORY, MEMORY_CHARS = 400_000, 48
+#: Pairs of pieces whose fit a task remembers; words it remembers twice over, and the longest of them.
+PAIRS, WORDS, WORD_CHARS = 400_000, 50_000, 48
 
 
 class Codec:
@@ -55,6 +55,7 @@ class Codec:
         self.matches.make_automaton()
         #: Two characters that no piece holds side by side are never merged over.
         self.pairs = {text[k : k + 2] for text in self.id for k in range(len(text) - 1)}
+        self.letters = {text for text in self.id if len(text) == 1}
         self.apart = all(SPACE not in text.lstrip(SPACE) for text in self.id)
         surface = [b"" if model.is_control(i) else " ⁇ ".encode() if model.is_unknown(i) else self.piece[i].replace(SPACE, " ").encode() for i in ids]
         for value, i in self.byte.items():
@@ -100,7 +101,7 @@ class Codec:
                     pair = last << 32 | i
                     fit = known.get(pair)
                     if fit is None:
-                        if len(known) > MEMORY:
+                        if len(known) > PAIRS:
                             known.clear()
                         fit = known[pair] = self.fits(last, i)
                     if fit:
@@ -122,6 +123,8 @@ class Codec:
 
     def segment(self, text: str) -> bytes:
         """Ids, as 32-bit numbers, of a piece of text over whose ends nothing merges."""
+        if text.lstrip(SPACE).isalpha() and self.letters.issuperset(text):
+            return array("i", self.backtrack(text)).tobytes()
         ids: list[int] = []
         cuts = [k for k, pair in enumerate(map(add, text, text[1:]), 1) if pair not in self.pairs]
         for a, b in zip([0, *cuts], [*cuts, len(text)]):
@@ -164,15 +167,18 @@ _SEGMENT = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class _Memory(dict):
-    """Results by text, worked out when first asked for."""
+    """Results by text, worked out when first asked for. Those not asked for again in a while are forgotten."""
 
     def __init__(self, work: Callable[[str], Sequence]):
-        self.work = work
+        self.work, self.before = work, {}
 
     def __missing__(self, text: str) -> Sequence:
-        ids = self.work(text)
-        if len(text) <= MEMORY_CHARS:
-            if len(self) >= MEMORY:
+        ids = self.before.get(text)
+        if ids is None:
+            ids = self.work(text)
+        if len(text) <= WORD_CHARS:
+            if len(self) >= WORDS:
+                self.before = dict(self)
                 self.clear()
             self[text] = ids
         return ids
@@ -191,16 +197,26 @@ def _encoded(column: pa.Array, model: Codec) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at), values)
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the ids of each text as an array; model_file must be readable under that path on every machine."""
+def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the ids of each text as an array, and under the name decoded, if given, the text that they decode to.
+
+    model_file must be readable under that path on every machine.
+    """
     ids = unused(docs, ids)
+    more = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        decoded = unused(docs, decoded)
+        more.append(T.StructField(decoded, T.StringType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = codec(model_file)
-        for batch in sliced(batches, text):
-            yield pa.RecordBatch.from_arrays([*batch.columns, _encoded(batch.column(text), model)], [*batch.schema.names, ids])
+        for batch in sliced(batches, text, 1 << 20):
+            found = [_encoded(batch.column(text), model)]
+            if decoded:
+                found.append(model.decode(found[0].values.to_numpy(), found[0].offsets.to_numpy()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, ids, *[decoded] * bool(decoded)])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *more]))
 
 
 def decode(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

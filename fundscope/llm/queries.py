@@ -44,7 +44,7 @@ def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document encoded to ids and decoded again, as a count and digests."""
     model = tokenizer("piece_bpe_32k.model")
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    both = pieces.decode(pieces.encode(docs, model).drop("text"), model)
+    both = pieces.encode(docs, model, decoded="decoded")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

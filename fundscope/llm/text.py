@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-#: Texts are hashed in slices of about this many bytes; one longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Texts are hashed in slices of about this many bytes, and handled in batches of so many; one longer text is one of its own.
+SLICE_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
 
 _BASE = 0x9E3779B97F4A7C17
 _MASK = (1 << 64) - 1
@@ -148,7 +148,7 @@ def run_hash(code: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
         return mix(total, 2)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most limit bytes of text, or of one text."""
     for batch in batches:
         at = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(False))])
