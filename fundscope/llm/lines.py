@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 from fundscope.llm.text import unused
 from fundscope.session import new_work_dir
 
+#: A key with more than one in so many of all rows is common.
+COMMON = 1000
+
 
 def key_of(line: bytes, min_chars: int) -> bytes | None:
     """Digest of a line's key, or None if the key is too short. bytes.strip and lower touch ASCII only."""
@@ -88,8 +91,12 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     work = new_work_dir(spark, "lines")
     _found(docs, doc_id, text, min_chars).write.parquet(f"{work}/found")
     found = spark.read.parquet(f"{work}/found").distinct()
-    shared = found.groupBy("key").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("key")
-    found.join(shared, "key").write.parquet(f"{work}/shared")
+    found.groupBy("key").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).write.parquet(f"{work}/counts")
+    counts = spark.read.parquet(f"{work}/counts")
+    # At most COMMON keys hold so large a share of all rows, so these can be broadcast; in a join by key each would fill a task.
+    common = F.broadcast(counts.where(F.col("docs") * COMMON > found.count()).select("key"))
+    others = found.join(common, "key", "left_anti").join(counts, "key", "left_semi")
+    found.join(common, "key", "left_semi").unionByName(others).write.parquet(f"{work}/shared")
     found = spark.read.parquet(f"{work}/shared")
     edges = found.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01)
     runs = KeyRuns(spark, f"{work}/runs")
