@@ -116,7 +116,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """The rows without their repeated lines, with two more columns: n_lines before, and n_dropped."""
     doc, keys, lines, dropped = (unused(docs, x) for x in ("drop_doc", "drop_keys", "n_lines", "n_dropped"))
     drops = repeated_lines(docs, doc_id, text, min_chars, min_docs).groupBy(F.col("doc").alias(doc)).agg(F.collect_set("key").alias(keys))
-    joined = docs.join(drops, F.col(doc_id) == F.col(doc), "left").drop(doc)
+    joined = docs.join(drops.hint("merge"), F.col(doc_id) == F.col(doc), "left").drop(doc)
     own_names = docs.columns
     names = [*own_names, lines, dropped]
 
