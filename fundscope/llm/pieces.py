@@ -28,7 +28,7 @@ from fundscope.llm.text import sliced, unused
 
 SPACE = "▁"
 #: Pairs of pieces whose fit a task remembers; words it remembers twice over, and the longest of them.
-PAIRS, WORDS, WORD_CHARS = 400_000, 50_000, 48
+PAIRS, WORDS, WORD_CHARS = 400_000, 100_000, 48
 
 
 class Codec:
@@ -63,7 +63,7 @@ class Codec:
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
         self.length = np.array([len(x) for x in surface], np.int64)
         self.begin = np.cumsum(self.length) - self.length
-        self._fits: dict[int, bool] = {}
+        self._fits: dict[int, int] = {}
         self._known, self._parts = _Memory(self.segment), _Memory(self.backtrack)
 
     def merged(self, text: str) -> list[str]:
@@ -84,6 +84,12 @@ class Codec:
         x, y = self.piece[a], self.piece[b]
         return x[-1] + y[0] not in self.pairs or self.merged(x + y) == [x, y]
 
+    def fitting(self, last: int, i: int) -> int:
+        """The longest piece, of i and the shorter ones that begin alike, that stays apart from last; -1 if none does."""
+        while i >= 0 and last >= 0 and not self.fits(last, i):
+            i = self.shorter[i]
+        return i
+
     def backtrack(self, text: str) -> list[int]:
         """Ids of a text, all of whose characters are pieces."""
         size, known, chars, shorter = len(text), self._fits, self.chars, self.shorter
@@ -95,17 +101,15 @@ class Codec:
         last, at, i = -1, 0, longest[0]
         while True:
             while i >= 0:
-                if open_[at + chars[i]]:
-                    if last < 0:
-                        break
-                    pair = last << 32 | i
-                    fit = known.get(pair)
-                    if fit is None:
-                        if len(known) > PAIRS:
-                            known.clear()
-                        fit = known[pair] = self.fits(last, i)
-                    if fit:
-                        break
+                pair = last << 32 | i
+                if pair in known:
+                    i = known[pair]
+                else:
+                    if len(known) > PAIRS:
+                        known.clear()
+                    i = known[pair] = self.fitting(last, i)
+                if i < 0 or open_[at + chars[i]]:
+                    break
                 i = shorter[i]
             if i >= 0:
                 taken.append(i)
