@@ -25,6 +25,8 @@ from fundscope.llm.text import mix, sliced, unused, words
 UNKNOWN = "und"
 #: Longest piece in use; a word's letters are taken in blocks of BLOCK at most.
 PIECE, BLOCK = 8, 24
+#: Parts of a language's documents that are ranked on their own before the whole.
+SHARES = 128
 #: Probability of a letter that no piece holds.
 FLOOR = 1e-7
 _MARK = "▁"
@@ -138,8 +140,12 @@ def train(docs: DataFrame, model_file: str, text: str = "text", lang: str = "lan
     Rows without text or language are left out.
     """
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang")).where(F.col("lang").isNotNull() & F.col(text).isNotNull() & F.col(doc_id).isNotNull())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.withColumn("n", F.row_number().over(first)).where(F.col("n") <= max_docs).select("id", "lang")
+    # First within shares of each language, so that the task that ranks a whole language reads at most SHARES * max_docs rows.
+    chosen = labelled.withColumn("share", F.pmod(F.hash("id"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        first = Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("n", F.row_number().over(first)).where(F.col("n") <= max_docs).drop("n")
+    chosen = chosen.select("id", "lang")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     counts = texts.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''").groupBy("lang", "word").count()
     most = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
