@@ -48,6 +48,54 @@ def _node(gram: np.ndarray, j: int) -> np.ndarray:
     return gram >> _BYTE << _BYTE | np.uint64(1 << j) | (gram & np.uint64(255)) >> np.uint64(8 - j)
 
 
+def depths(gram: np.ndarray, number: np.ndarray, below: np.ndarray | None, low: int, high: int) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
+    """Nodes on the way to each gram, from depth high to low, for grams in order that share their nearest low bytes of context or not at all.
+
+    below has for each gram the weighted estimates of the depth under high, one column a bit;
+    None if there is none. Gives for each depth the estimates of a 1 (NaN where training has
+    seen nothing), how far they count, and each gram's place at the depth above; then the
+    grams, numbers and below of the depth above low.
+    """
+    out = []
+    for d in range(high, low - 1, -1):
+        one, share, weighted = np.empty((len(gram), 8)), np.empty((len(gram), 8)), np.zeros((len(gram), 8))
+        for j in range(8):
+            node = gram >> np.uint64(8 - j)
+            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+            size = np.diff(np.append(first, len(gram)))
+            total = np.add.reduceat(number, first).astype(float)
+            ones = np.add.reduceat(np.where(gram >> np.uint64(7 - j) & np.uint64(1) == 1, number, 0), first).astype(float)
+            own = _log_kt(ones, total - ones)
+            mixed = np.logaddexp(own, own if below is None else np.add.reduceat(below[:, j], first)) - np.log(2)
+            weighted[first, j] = mixed
+            one[:, j] = np.repeat(np.where(total > 0, (ones + 0.5) / (total + 1), np.nan), size)
+            share[:, j] = np.repeat(np.exp(own - np.log(2) - mixed), size)
+        gram, place = np.unique(suffix(gram, d - 1), return_inverse=True)
+        out.append((one, share, place))
+        number = np.bincount(place, number).astype(np.int64)
+        below = np.stack([np.bincount(place, weighted[:, j]) for j in range(8)], 1)
+    return out, (gram, number, below)
+
+
+#: What is known above depth 0, for each bit: the estimate, its part from the depths so far, and how far longer contexts count.
+START = np.repeat([0.5, 0.0, 1.0], 8)[None]
+
+
+def estimated(found: list[tuple[np.ndarray, ...]], state: np.ndarray) -> np.ndarray:
+    """The state of each gram at the deepest of the found depths, from that of the depth above them."""
+    for one, share, place in reversed(found):
+        last, part, rest = np.split(state[place], 3, 1)
+        seen = ~np.isnan(one)
+        state = np.hstack([np.where(seen, part + rest * one, last), np.where(seen, part + rest * share * one, part), np.where(seen, rest * (1 - share), rest)])
+    return state
+
+
+def log10(gram: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """Log-probability of the byte of each gram."""
+    bit = gram[:, None] >> np.arange(7, -1, -1).astype(np.uint64) & np.uint64(1) == 1
+    return np.log10(np.where(bit, state[:, :8], 1 - state[:, :8])).sum(1)
+
+
 class ContextTree:
     """A tree trained on the counts of grams, given for each depth from 0 on."""
 

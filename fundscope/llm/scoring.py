@@ -2,7 +2,7 @@
 
 The byte model is a context tree. It reads a text as its words in lower case (A-Z only),
 each followed by a space, and an end. The word model knows how often each word was seen.
-Word counts are exact over all training texts, however many there are.
+Counts of words and of contexts are exact over all training texts, however many there are.
 
 A null text has no words, only the end. Rows without an id are scored, and those that
 repeat an id are scored alike.
@@ -10,86 +10,125 @@ repeat an id are scored alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.context_tree import ContextTree, suffix, summed
+from fundscope.llm.context_tree import START, depths, estimated, log10, suffix
 from fundscope.llm.packed import packed, unpacked
-from fundscope.llm.text import Words, sliced, unused, words
+from fundscope.llm.text import Words, mix, unused, words
 
-#: Bytes of context.
+#: Bytes of context; a gram of at most 7 is one number.
 DEPTH = 4
+#: Contexts from so many bytes on are in the bucket of their nearest so many.
+LOWS = (0, 2, 4)
 #: The end of a text, as a byte and as a word.
 END_BYTE, END_WORD = 10, np.uint64(0)
 
 
-def grams(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Gram of each byte of the texts as the model reads them, and where each text begins."""
+def grams(found: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gram of each byte of the texts as the model reads them, and where each text begins. Before a text stand ends."""
     size = found.end - found.start + 1
     after = np.cumsum(np.concatenate([[0], size]))
     texts = len(found.first) - 1
-    text = found.text
     begin = after[found.first] + np.arange(texts + 1)
-    at = after[:-1] + text
-    data = np.full(begin[-1], END_BYTE, np.uint8)
-    inner = np.repeat(at - np.cumsum(size - 1) + size - 1, size - 1) + np.arange(after[-1] - len(size))
-    source = np.repeat(found.start - np.cumsum(size - 1) + size - 1, size - 1) + np.arange(after[-1] - len(size))
-    data[inner] = found.data[source]
+    at = after[:-1] + found.text + 7 * (found.text + 1)
+    data = np.full(begin[-1] + 7 * texts + 7, END_BYTE, np.uint8)
+    letter = np.arange(after[-1] - len(size)) - np.repeat(np.cumsum(size - 1) - size + 1, size - 1)
+    data[np.repeat(at, size - 1) + letter] = found.data[np.repeat(found.start, size - 1) + letter]
     data[at + size - 1] = 32
-    gram = data.astype(np.uint64)
-    within = np.arange(len(data)) - np.repeat(begin[:-1], np.diff(begin))
-    for k in range(1, DEPTH + 1):
-        before = np.full(len(data), END_BYTE, np.uint64)
-        before[k:] = data[:-k] if k < len(data) else before[k:]
-        before[within < k] = END_BYTE
-        gram |= before << np.uint64(8 * k)
-    return gram, begin
-
-
-def train(docs: DataFrame, text: str = "text", max_contexts: int = 4_000_000) -> ContextTree:
-    """A context tree from all texts. Of each depth it keeps at most max_contexts contexts: those seen often enough for that."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = docs.agg(F.sum(F.octet_length(text) + 2)).first()[0] or 0
-    least = max(2, -(-total // max_contexts))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            gram, _ = grams(words(batch.column("text"), lower=True))
-            number = np.ones(len(gram), np.int64)
-            for d in range(DEPTH, -1, -1):
-                gram, number = summed(suffix(gram, d), number)
-                bucket = ((gram >> np.uint64(8)) % np.uint64(parts)).astype(int)
-                yield from packed(bucket, parts, d, {"gram": gram, "number": number.astype(np.uint32)}).to_batches()
+    window = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+    gram = window[np.arange(begin[-1]) + 7 * np.repeat(np.arange(texts), np.diff(begin))].astype(np.uint64)
+    return suffix(gram, depth), begin
 
-    def merge(rows: pa.Table) -> pa.Table:
-        out = []
-        for d in range(DEPTH + 1):
-            own = rows.filter(pa.compute.equal(rows.column("shard"), d))
-            gram, number = summed(unpacked(own, "gram", np.uint64), unpacked(own, "number", np.uint32).astype(np.int64))
-            _, place = np.unique(gram >> np.uint64(8), return_inverse=True)
-            often = np.bincount(place, number)[place] >= least if d and len(gram) else np.ones(len(gram), bool)
-            out.append({"depth": d, "gram": gram[often].tobytes(), "number": number[often].tobytes()})
-        return pa.Table.from_pylist(out, pa.schema([("depth", pa.int32()), ("gram", pa.binary()), ("number", pa.binary())]))
-
-    found = (docs.select(F.col(text).alias("text")).mapInArrow(count, "bucket int, shard int, gram binary, number binary")
-             .groupBy("bucket").applyInArrow(merge, "depth int, gram binary, number binary").toArrow())
-    counts = []
-    for d in range(DEPTH + 1):
-        own = found.filter(pa.compute.equal(found.column("depth"), d))
-        counts.append((unpacked(own, "gram", np.uint64), unpacked(own, "number", np.int64)))
-    return ContextTree(counts)
-
-
-def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text", max_contexts: int = 4_000_000) -> DataFrame:
+
+def squeezed(x: np.ndarray) -> bytes:
+    """The numbers' bytes, first all first ones, compressed."""
+    plain = x.reshape(-1).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+
+
+def spread(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers of all rows, one row after another."""
+    plain = [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in rows.column(name).to_pylist()]
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0] for x in plain)])
+
+
+def asked(gram: np.ndarray, low: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets that hold the grams, by their nearest low bytes of context; the grams' order by bucket, and where each bucket's begin."""
+    bucket = (mix(suffix(gram, low) >> np.uint64(8)) % np.uint64(parts)).astype(int) if low else np.zeros(len(gram), int)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(edges))
+    return full, order, np.append(edges[full], len(gram))
+
+
+def question(shard: int, gram: np.ndarray, number: np.ndarray, below: np.ndarray, low: int, parts: int) -> pa.Table:
+    """A row for each bucket with its grams, how often training has seen them and what is known of longer contexts."""
+    full, order, edges = asked(gram, low, parts)
+    columns = {n: pa.array([squeezed(x[order[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary()) for n, x in (("gram", gram), ("seen", number), ("below", below))}
+    return pa.table({"bucket": pa.array(full, pa.int32()), "shard": pa.array(np.full(len(full), shard), pa.int32()), **columns})
+
+
+def answered(rows: pa.Table, gram: np.ndarray, low: int, parts: int, kind: type, width: int = 1) -> np.ndarray:
+    """The buckets' answers in the order of the grams."""
+    out = np.empty((len(gram), width), kind)
+    out[asked(gram, low, parts)[1]] = spread(rows.sort_by("bucket"), "answer", kind).reshape(-1, width)
+    return out
+
+
+QUESTION, ANSWER = "bucket int, shard int, gram binary, seen binary, below binary", "shard int, bucket int, answer binary"
+
+
+def byte_scores(questions: DataFrame, depth: int, parts: int) -> DataFrame:
+    """For the grams that shards ask for, the log-probabilities of their bytes.
+
+    Contexts are spread over buckets by their nearest bytes, so that all longer ones are in
+    the same bucket. The buckets of long contexts ask those of shorter ones in turn, whose
+    last has at most 65536 grams.
+    """
+    lows = [k for k in LOWS if k <= depth]
+    highs = [*(k - 1 for k in lows[1:]), depth]
+
+    def found(rows: pa.Table, low: int, high: int) -> tuple:
+        gram, place = np.unique(spread(rows, "gram", np.uint64), return_inverse=True)
+        number = np.bincount(place, spread(rows, "seen", np.int64)).astype(np.int64)
+        below = spread(rows, "below", np.float64).reshape(-1, 8) if high < depth else None
+        if below is not None:
+            below = np.stack([np.bincount(place, below[:, j]) for j in range(8)], 1)
+        return gram, place, *depths(gram, number, below, low, high)
+
+    def up(k: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda rows: question(rows.column("bucket")[0].as_py(), *found(rows, lows[k], highs[k])[3], lows[k - 1], parts)
+
+    def down(k: int) -> Callable[..., pa.Table]:
+        def answer(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
+            gram, place, nodes, above = found(rows, lows[k], highs[k])
+            state = estimated(nodes, answered(replies, above[0], lows[k - 1], parts, np.float64, 24) if k else START)
+            value = log10(gram, state).astype(np.float32) if highs[k] == depth else state
+            edges = np.cumsum([0, *(int.from_bytes(x[:8], "little") // 8 for x in rows.column("gram").to_pylist())])
+            return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "answer": pa.array([squeezed(value[place[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())})
+        return answer
+
+    asks = [questions]
+    for k in range(len(lows) - 1, 0, -1):
+        asks.insert(0, asks[0].groupBy("bucket").applyInArrow(up(k), QUESTION))
+    last = down(0)
+    replies = asks[0].groupBy("bucket").applyInArrow(lambda rows: last(rows, None), ANSWER)
+    for k in range(1, len(lows)):
+        replies = asks[k].groupBy("bucket").cogroup(replies.withColumnRenamed("shard", "to").groupBy("to")).applyInArrow(down(k), ANSWER)
+    return replies
+
+
+def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
     """Rows (doc_id, learned, n_tokens, n_known, train_tokens, base_score, score), with log10 probabilities; learns says which rows train."""
     mark = unused(docs, "learns")
     docs = docs.withColumn(mark, F.coalesce(learns, F.lit(False)))
-    tree = docs.sparkSession.sparkContext.broadcast(train(docs.where(mark), text, max_contexts))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low = max(k for k in LOWS if k <= depth)
     shards = docs.select(F.pmod(F.xxhash64(doc_id), F.lit(4 * parts)).cast("int").alias("shard"), F.col(doc_id).alias("doc"), F.col(mark).alias("learns"), F.col(text).alias("text")).groupBy("shard")
 
     def tokens(rows: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,6 +143,14 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         number[0] += own.sum()
         return packed((code % np.uint64(parts)).astype(int), parts, rows.column("shard")[0].as_py(), {"code": code, "number": number})
 
+    def ask(rows: pa.Table) -> pa.Table:
+        gram, begin = grams(words(rows.column("text"), lower=True), depth)
+        different = np.unique(gram)
+        learned, number = np.unique(gram[np.repeat(rows.column("learns").to_numpy(), np.diff(begin))], return_counts=True)
+        seen = np.zeros(len(different), np.int64)
+        seen[np.searchsorted(different, learned)] = number
+        return question(rows.column("shard")[0].as_py(), different, seen, np.empty((len(different), 0)), low, parts)
+
     def merge(rows: pa.Table) -> pa.Table:
         code, number = unpacked(rows, "code", np.uint64), unpacked(rows, "number", np.int64)
         different, place = np.unique(code, return_inverse=True)
@@ -119,18 +166,21 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
             return pa.table([pa.array([], k) for k in (rows.schema.field("doc").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], names)
         found, code, place, own = tokens(rows)
         number = np.zeros(len(code), np.int64)
-        number[np.searchsorted(code, unpacked(replies, "code", np.uint64))] = unpacked(replies, "number", np.int64)
+        of_words = replies.filter(replies.column("answer").is_null())
+        number[np.searchsorted(code, unpacked(of_words, "code", np.uint64))] = unpacked(of_words, "number", np.int64)
         sums = lambda x, at: (total := np.concatenate([[0], np.cumsum(x)]))[at[1:]] - total[at[:-1]]
-        gram, begin = grams(found)
+        gram, begin = grams(found, depth)
         different, at = np.unique(gram, return_inverse=True)
+        chance = answered(replies.filter(replies.column("answer").is_valid()), different, low, parts, np.float32)[:, 0].astype(float)
         n = np.diff(found.first) + 1
         known = sums(number[place] > 0, found.first) + (number[0] > 0)
         base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
-        return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(sums(tree.value.log10(different)[at], begin))], names)
+        return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(sums(chance[at], begin))], names)
 
     counted = shards.applyInArrow(count, "bucket int, shard int, code binary, number binary").groupBy("bucket").applyInArrow(merge, "shard int, code binary, number binary, tokens long, different long")
     kind = docs.schema[doc_id].dataType.simpleString()
-    judged = shards.cogroup(counted.select("shard", "code", "number").groupBy("shard")).applyInArrow(judge, f"doc {kind}, learned boolean, n_tokens long, n_known long, base double, score double")
+    replies = counted.select("shard", "code", "number").unionByName(byte_scores(shards.applyInArrow(ask, QUESTION), depth, parts), allowMissingColumns=True)
+    judged = shards.cogroup(replies.groupBy("shard")).applyInArrow(judge, f"doc {kind}, learned boolean, n_tokens long, n_known long, base double, score double")
     all_tokens, different = (counted.agg(F.sum(c)).scalar() for c in ("tokens", "different"))
     return judged.select(
         F.col("doc").alias(doc_id), "learned", "n_tokens", "n_known", all_tokens.alias("train_tokens"),

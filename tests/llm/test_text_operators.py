@@ -206,6 +206,21 @@ def test_text_scores(spark, odd_docs, no_docs):
     assert scoring.score(no_docs, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("depth", [1, 4, 7])
+def test_every_context_counts(spark, odd_docs, depth):
+    """Scores are those of a tree with all contexts, also those seen once."""
+    docs = odd_docs.where("doc_id is not null")
+    read = {r["doc_id"]: b"\n" * depth + b"".join(w + b" " for w in (r["text"] or "").encode().lower().split()) + b"\n" for r in docs.collect()}
+    grams = lambda data, d: np.array([int.from_bytes(data[i - d : i + 1], "big") for i in range(depth, len(data))], np.uint64)
+    counts = []
+    for d in range(depth + 1):
+        own = np.concatenate([grams(x, d) for i, x in read.items() if i < 80])
+        counts.append(summed(own, np.ones(len(own), np.int64)))
+    tree = ContextTree(counts)
+    found = by_id(scoring.score(docs, F.col("doc_id") < 80, depth=depth))
+    assert len(found) == len(read) and all(math.isclose(found[i]["score"], tree.log10(grams(x, depth)).sum(), rel_tol=1e-5) for i, x in read.items())
+
+
 def test_context_tree_is_a_distribution():
     text = np.frombuffer(b"abracadabra " * 30, np.uint8).astype(np.uint64)
     gram = text[2:] | text[1:-1] << np.uint64(8) | text[:-2] << np.uint64(16)
