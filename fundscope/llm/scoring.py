@@ -22,7 +22,7 @@ from fundscope.llm.packed import packed, unpacked
 from fundscope.llm.text import Words, mix, unused, words
 
 #: Bytes of context; a gram of at most 7 is one number.
-DEPTH = 4
+DEPTH = 7
 #: Contexts from so many bytes on are in the bucket of their nearest so many.
 LOWS = (0, 2, 4)
 #: The end of a text, as a byte and as a word.

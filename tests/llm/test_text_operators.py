@@ -221,6 +221,14 @@ def test_every_context_counts(spark, odd_docs, depth):
     assert len(found) == len(read) and all(math.isclose(found[i]["score"], tree.log10(grams(x, depth)).sum(), rel_tol=1e-5) for i, x in read.items())
 
 
+def test_long_contexts_count(spark):
+    """A letter that only the sixth before it tells is expected."""
+    text = lambda seed: " ".join(random.Random(seed).choice(["axxxxxb", "cxxxxxd"]) for _ in range(300))
+    docs = spark.createDataFrame([(0, text(1)), (1, text(2)), (2, text(2).replace("b", "?").replace("d", "b").replace("?", "d"))], "doc_id long, text string")
+    found = by_id(scoring.score(docs, F.col("doc_id") == 0))
+    assert found[1]["score"] > -0.5 * found[1]["n_tokens"] and found[2]["score"] < 4 * found[1]["score"]
+
+
 def test_context_tree_is_a_distribution():
     text = np.frombuffer(b"abracadabra " * 30, np.uint8).astype(np.uint64)
     gram = text[2:] | text[1:-1] << np.uint64(8) | text[:-2] << np.uint64(16)
