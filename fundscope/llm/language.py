@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from fundscope.llm.text import mix, sliced, unused, words
 
 UNKNOWN = "und"
-#: Longest piece in use; a word's letters are taken in blocks of BLOCK at most.
-PIECE, BLOCK = 8, 24
+#: A word's letters are taken in blocks of so many at most, so that their probability stays above the smallest number.
+BLOCK = 24
 #: Parts of a language's documents that are ranked on their own before the whole.
 SHARES = 128
 #: Probability of a letter that no piece holds.
@@ -42,14 +42,15 @@ class Vocabulary:
 
         model = SentencePieceProcessor(model_file=model_file)
         pieces = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)}
-        self.pieces = sorted(x for x in pieces if len(x) <= PIECE and not _OTHER.search(x.lstrip(_MARK)) and x == x.lower())
-        letters = np.zeros((len(self.pieces), PIECE), np.uint64)
+        self.pieces = sorted(x for x in pieces if not _OTHER.search(x.lstrip(_MARK)) and x == x.lower())
+        self.longest = max(map(len, self.pieces), default=0)
+        letters = np.zeros((len(self.pieces), self.longest), np.uint64)
         for i, x in enumerate(self.pieces):
             letters[i, : len(x)] = [ord(c) for c in x]
         sizes = np.array([len(x) for x in self.pieces])
         code = np.zeros(len(self.pieces), np.uint64)
         with np.errstate(over="ignore"):
-            for k in range(PIECE):
+            for k in range(self.longest):
                 code = np.where(k < sizes, code * _FACTOR + mix(letters[:, k]), code)
         self.order = np.argsort(code)
         self.code = code[self.order]
@@ -93,7 +94,7 @@ def _sums(blocks: list[str], model: np.ndarray, known: Vocabulary, weight: np.nd
         marks, code, steps = mix(letters), np.zeros((len(own), most), np.uint64), {}
         single = np.zeros((len(own), most), bool)
         with np.errstate(over="ignore"):
-            for k in range(1, min(PIECE, most) + 1):
+            for k in range(1, min(known.longest, most) + 1):
                 code = code[:, : most - k + 1] * _FACTOR + marks[:, k - 1 :]
                 row, at, piece = known.find(code)
                 inside = at + k <= size[row]
@@ -110,7 +111,7 @@ def _sums(blocks: list[str], model: np.ndarray, known: Vocabulary, weight: np.nd
         forward[0] = 1
         for j in range(most):
             forward[j + 1] += forward[j] * (~single[:, j] * FLOOR)[:, None]
-            for k in range(1, min(PIECE, most - j) + 1):
+            for k in range(1, min(known.longest, most - j) + 1):
                 if (j, k) in steps:
                     row, piece = steps[j, k]
                     forward[j + k, row] += forward[j, row] * model[piece]
@@ -122,7 +123,7 @@ def _sums(blocks: list[str], model: np.ndarray, known: Vocabulary, weight: np.nd
         backward[size, np.arange(len(own))] = weight[own] / total
         for j in reversed(range(most)):
             backward[j] += backward[j + 1] * (~single[:, j] * FLOOR)[:, None]
-            for k in range(1, min(PIECE, most - j) + 1):
+            for k in range(1, min(known.longest, most - j) + 1):
                 if (j, k) in steps:
                     row, piece = steps[j, k]
                     flow = backward[j + k, row] * model[piece]

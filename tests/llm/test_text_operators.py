@@ -163,11 +163,12 @@ def test_language(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.identify(odd_docs, language.train(no_docs, MODEL), MODEL).collect()} == {"und"}
 
 
-def test_word_probability_sums_all_segmentations():
+@pytest.mark.parametrize("word", ["▁water", "▁information"])
+def test_word_probability_sums_all_segmentations(word):
     known = language.vocabulary(MODEL)
     chance = np.random.default_rng(6).random((len(known.pieces), 1))
     of = {p: chance[i, 0] for i, p in enumerate(known.pieces)}
-    word = "▁water"
+    assert word in of
     total = 0.0
     for cuts in itertools.product([False, True], repeat=len(word) - 1):
         at = [0, *(k for k, cut in enumerate(cuts, 1) if cut), len(word)]
