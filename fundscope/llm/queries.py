@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import decontaminate, language, lines, neighbours, ngram_join, pieces, quality, scoring, secrets, substrings
+from fundscope.llm import decontaminate, language, lines, neighbours, ngram_join, pieces, quality, scoring, search, secrets, substrings, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -98,3 +98,17 @@ def text_scores(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 in 100 of their four-word shingles."""
     return ngram_join.similar_groups(_table(spark, tables, "documents"), size=4, percent=85)
+
+
+def ranked_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return search.rank(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), 50)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of each document, by a model that learned from four folds of five."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 5) == 0
+    model = toxicity.train(docs.where(~held_out), _table(spark, tables, "labels").select("doc_id", "toxic"))
+    score = F.col("toxicity")
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
