@@ -44,8 +44,8 @@ def long_weights(current: DataFrame) -> DataFrame:
     return longs.select(*KEY, "weight", F.try_divide(F.col("weight"), total).alias("norm_weight"))
 
 
-def quarantine(current: DataFrame, units: DataFrame, open_days: DataFrame) -> DataFrame:
-    """Rows a fund job cannot trust, each with the first reason that applies.
+def with_reason(current: DataFrame, units: DataFrame, open_days: DataFrame) -> DataFrame:
+    """Add the first reason why a fund job cannot trust a row; NULL for trusted rows.
 
     ``units`` has one column ``unit_id``; ``open_days`` one column ``date``. Both are
     small dimensions joined by broadcast after a size check by the caller.
@@ -58,8 +58,12 @@ def quarantine(current: DataFrame, units: DataFrame, open_days: DataFrame) -> Da
               .when(F.col("mv").isNull() | F.col("weight").isNull(), F.lit("null_value"))
               .when(bad_value, F.lit("non_finite")))
     return (current.join(known, "unit_id", "left").join(days, "date", "left")
-            .select(*KEY, "mv", "weight", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+            .select(*current.columns, reason.alias("reason")))
+
+
+def quarantine(current: DataFrame, units: DataFrame, open_days: DataFrame) -> DataFrame:
+    """Rows a fund job cannot trust, each with the first reason that applies."""
+    return with_reason(current, units, open_days).where("reason is not null").select(*KEY, "mv", "weight", "reason")
 
 
 def position_summary(current: DataFrame) -> DataFrame:

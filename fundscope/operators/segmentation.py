@@ -9,6 +9,9 @@ nearest centre, so only the k centres ever reach the driver. All seeded starts
 share the same jobs (their centres travel as one constant) and the lowest cost
 wins; clusters are then numbered by the lexicographic order of their centres,
 and labels are joined back to the rows.
+
+Where the distinct points are few enough to be sent to every task, each start runs
+as a whole in a task of its own instead, which takes one job for all of them.
 """
 
 from __future__ import annotations
@@ -18,9 +21,12 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import small
@@ -30,6 +36,8 @@ K = 5
 SEED = 123
 N_STARTS = 30
 MAX_ITER = 300
+# Distinct points that may be sent to every task.
+MAX_SENT_POINTS = 200_000
 
 # Fixed history-risk centres in standardized units, one per cluster index 0..4.
 FIXED_HISTORY_CENTRES = [
@@ -50,6 +58,35 @@ class Segmentation:
     cost: float
 
 
+MODEL = "features array<string>, means array<double>, deviations array<double>, centres array<array<double>>"
+
+
+@dataclass
+class StoredModel:
+    """What scoring needs of a segmentation."""
+
+    features: list[str]
+    stats: dict[str, tuple[float, float]]
+    centres: list[list[float]]
+
+
+def save_model(spark: SparkSession, seg: Segmentation, path: str) -> None:
+    """Append the model to its folder as one file, so it is there whole or not at all."""
+    means, deviations = zip(*(seg.stats[c] for c in seg.features))
+    spark.createDataFrame([(seg.features, means, deviations, seg.centres)], MODEL).coalesce(1).write.mode("append").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> StoredModel | None:
+    """The stored model, or None before one was saved."""
+    try:
+        row = spark.read.schema(MODEL).parquet(path).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row and StoredModel(row["features"], dict(zip(row["features"], zip(row["means"], row["deviations"]))), row["centres"])
+
+
 def _point(n: int) -> Column:
     return F.array(*[F.col(f"_z{i}") for i in range(n)])
 
@@ -84,11 +121,11 @@ def _uniform(features, j: Column, seed: int) -> Column:
 def _draw(points: DataFrame, features, n: int, m: int, weight_of, seed: int) -> list[list[float] | None]:
     """``m`` weighted draws of one point each, in a single aggregation.
 
-    Draw j gives each row the key u ** (1 / weight_of(j)); the row with the largest key is
+    Draw j gives each row the key ln(u) / weight_of(j); the row with the largest key is
     a draw proportional to the weight, so no ordering or cumulative sum is needed.
     """
     keys = F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda j: F.when(
-        weight_of(j) > 0, F.pow(_uniform(features, j, seed), F.lit(1.0) / weight_of(j))))
+        weight_of(j) > 0, F.ln(_uniform(features, j, seed)) / weight_of(j)))
     rows = (points.select(_point(n).alias("_pt"), F.posexplode(keys).alias("_j", "_k"))
             .groupBy("_j").agg(F.max_by("_pt", "_k").alias("c")).collect())
     got = {r["_j"]: r["c"] for r in rows}
@@ -156,10 +193,56 @@ def _lloyd(points: DataFrame, n: int, sets, max_iter: int):
     return sets, {r["_s"]: float(r["cost"]) for r in costs}
 
 
+def _square_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.maximum((x * x).sum(1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(1), 0)
+
+
+def best_of_start(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator, max_iter: int) -> tuple[float, np.ndarray]:
+    """Cost and centres of k-means on weighted points from one greedy k-means++ seeding."""
+    centres = x[rng.choice(len(x), 1, p=w / w.sum())]
+    near = _square_distances(x, centres)[:, 0]
+    while len(centres) < k:
+        mass = w * near
+        drawn = x[rng.choice(len(x), 2 + int(math.log(k)), p=mass / mass.sum())] if mass.sum() > 0 else centres[:1]
+        options = np.minimum(near[:, None], _square_distances(x, drawn))
+        best = int(np.argmin(w @ options))
+        centres, near = np.vstack([centres, drawn[best]]), options[:, best]
+    for _ in range(max_iter):
+        own = _square_distances(x, centres).argmin(axis=1)
+        mass = np.bincount(own, w, k)
+        sums = np.stack([np.bincount(own, w * column, k) for column in x.T], axis=1)
+        moved = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return float(w @ _square_distances(x, centres).min(axis=1)), centres
+
+
+def _starts_in_tasks(points: DataFrame, features: list[str], k: int, starts: int, seed: int, max_iter: int) -> list[tuple[float, int, list]]:
+    """(cost, start, centres) of every start; the points must be few."""
+    rows = np.array(sorted(tuple(r) for r in points.select(*[f"_z{i}" for i in range(len(features))], "w").collect()), float)
+    if not len(rows):
+        raise ValueError("there are no complete rows to segment")
+    sent = points.sparkSession.sparkContext.broadcast(rows)
+
+    def run(batches):
+        x, w = sent.value[:, :-1], sent.value[:, -1]
+        for batch in batches:
+            ids = batch.column("id").to_pylist()
+            found = [best_of_start(x, w, k, np.random.default_rng([seed, i]), max_iter) for i in ids]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.float64()), pa.array(ids, pa.int64()),
+                                              pa.array([f[1].tolist() for f in found], pa.list_(pa.list_(pa.float64())))], ["cost", "id", "centres"])
+
+    tasks = points.sparkSession.range(0, starts, 1, starts)
+    return [(r["cost"], r["id"], r["centres"]) for r in tasks.mapInArrow(run, "cost double, id long, centres array<array<double>>").collect()]
+
+
 def fit(df: DataFrame, features: list[str], k: int = K, seed: int = SEED, n_starts: int = N_STARTS,
-        max_iter: int = MAX_ITER, solver: str = "lloyd") -> Segmentation:
+        max_iter: int = MAX_ITER, solver: str = "auto") -> Segmentation:
     """Fit k-means on the complete rows of ``df`` over standardized ``features``.
 
+    ``solver='tasks'`` runs each start in a task of its own, over at most MAX_SENT_POINTS
+    distinct points; ``'auto'`` does so where they are few enough, and else takes 'lloyd'.
     ``solver='lloyd'`` seeds with greedy k-means++ and runs Lloyd iterations as Spark
     aggregations; ``solver='mllib'`` uses MLlib's k-means|| instead. Either way the
     best of ``n_starts`` seeded starts (lowest within-cluster squared distance) wins.
@@ -170,7 +253,11 @@ def fit(df: DataFrame, features: list[str], k: int = K, seed: int = SEED, n_star
     # distinct points, bounded by the code space rather than the number of applicants
     points = (rows.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("w"))
               .select(*features, "w", *z).persist())
-    if solver == "lloyd":
+    if solver == "auto":
+        solver = "tasks" if points.limit(MAX_SENT_POINTS + 1).count() <= MAX_SENT_POINTS else "lloyd"
+    if solver == "tasks":
+        results = _starts_in_tasks(points, features, k, n_starts, seed, max_iter)
+    elif solver == "lloyd":
         n = len(features)
         sets, costs = _lloyd(points, n, _seed(points, features, n, k, n_starts, seed, 2 + int(math.log(k))), max_iter)
         results = [(costs[i], i, sets[i]) for i in range(n_starts)]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators import credit as cr
 from ..operators import segmentation as seg
-from ..session import new_work_dir
+from ..session import new_work_dir, small
 from ..sources import text
+from ..sources.keyed_table import KeyedTable
 from ..sources.tables import load
 
 
@@ -103,6 +104,25 @@ def credit_segment_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
                                            *[F.avg(F.col(c).cast("double")).alias(f"avg_{c}") for c in cr.HISTORY])
 
 
+def segment_file(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Segment the applicants of a delivered file three ways, after the bad records are dropped.
+
+    Returns each cleaned applicant's cluster in every group, NULL where one of the group's features is missing.
+    The typed file, the cleaned copy, and the models' centres and sizes are saved in ``store``.
+    """
+    cleaned = clean_copy(spark, text.store_applicants(spark, path, f"{store}/applicants"), "cleaned", *cr.RULES.values(), out_dir=store)
+    centres, sizes, labelled = [], [], cleaned
+    for group, features in cr.GROUPS.items():
+        model = seg.fit(cleaned, features)
+        own = seg.assign(cleaned, model)
+        centres.append(seg.member_centres(own, model, group))
+        sizes.append(own.groupBy(F.lit(group).alias("feature_group"), "cluster").agg(F.count(F.lit(1)).alias("n")))
+        labelled = labelled.join(small(model.points.withColumnRenamed("cluster", f"{group}_cluster")), features, "left")
+    for name, parts, key in (("segment_centres", centres, ["feature_group", "cluster", "feature"]), ("segment_sizes", sizes, ["feature_group", "cluster"])):
+        KeyedTable(spark, f"{store}/{name}", key=key, partitions={}).upsert(reduce(DataFrame.unionByName, parts), ["feature_group"])
+    return labelled.select("row_id", *[f"{group}_cluster" for group in cr.GROUPS])
+
+
 def history_stats(df: DataFrame):
     return cr.moments(cr.complete_rows(df, cr.HISTORY), cr.HISTORY)
 

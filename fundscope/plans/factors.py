@@ -13,6 +13,8 @@ Every job runs all units in one plan:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +43,20 @@ def _exposure(current: DataFrame, panel: DataFrame, factors: list[str], begin, e
     return ex.portfolio_exposure(longs, clipped, factors).select("date", "unit_id", *factors)
 
 
-def basic_frame(spark: SparkSession, base: str, begin=None, end=None, units=None) -> DataFrame:
-    """Market value, float value, listing age and their logs; 14-day fill lookback."""
+def lookback(kind: str, begin):
+    """First day that a job over a range from begin on loads market data from."""
+    return days_before(begin, 14) if kind == "basic" else months_before(begin, 13)
+
+
+def basic_frame(spark: SparkSession, base: str, begin=None, end=None, units=None, current: DataFrame | None = None, since=None) -> DataFrame:
+    """Market value, float value, listing age and their logs; 14-day fill lookback.
+
+    Like the other frames, it can be given the current holdings, and an earlier day to load market data from.
+    """
     begin, end = common.holding_span(spark, base, begin, end)
-    current = common.current_holdings(spark, base, begin, end, units)
-    val = mk.valuation_panel(spark, base, days_before(begin, 14), end)
+    if current is None:
+        current = common.current_holdings(spark, base, begin, end, units)
+    val = mk.valuation_panel(spark, base, since or lookback("basic", begin), end)
     null = F.lit(None).cast("double")
     size = val.select("date", "stk_code", "mv", "float_mv", safe_log("mv").alias("mv_log"),
                       safe_log("float_mv").alias("float_mv_log"), null.alias("list_years"),
@@ -56,22 +67,24 @@ def basic_frame(spark: SparkSession, base: str, begin=None, end=None, units=None
     return _exposure(current, size.unionByName(age), BASIC, begin, end)
 
 
-def value_frame(spark: SparkSession, base: str, begin=None, end=None, units=None) -> DataFrame:
+def value_frame(spark: SparkSession, base: str, begin=None, end=None, units=None, current: DataFrame | None = None, since=None) -> DataFrame:
     """Earnings, book and sales yields; 13-month fill lookback."""
     begin, end = common.holding_span(spark, base, begin, end)
-    current = common.current_holdings(spark, base, begin, end, units)
-    val = mk.valuation_panel(spark, base, months_before(begin, 13), end)
+    if current is None:
+        current = common.current_holdings(spark, base, begin, end, units)
+    val = mk.valuation_panel(spark, base, since or lookback("value", begin), end)
     panel = val.select("date", "stk_code", reciprocal("pe_ttm").alias("ep_ttm"),
                        reciprocal("pb_lf").alias("bp_lf"), reciprocal("ps_ttm").alias("sp_ttm"))
     return _exposure(current, panel, VALUE, begin, end)
 
 
-def tech_frame(spark: SparkSession, base: str, begin=None, end=None, units=None) -> DataFrame:
+def tech_frame(spark: SparkSession, base: str, begin=None, end=None, units=None, current: DataFrame | None = None, since=None) -> DataFrame:
     """Distance from the one-year high, momentum, volatility and turnover at six horizons;
     13-month lookback."""
     begin, end = common.holding_span(spark, base, begin, end)
-    current = common.current_holdings(spark, base, begin, end, units)
-    prices, turns = mk.tech_panels(spark, base, months_before(begin, 13), end)
+    if current is None:
+        current = common.current_holdings(spark, base, begin, end, units)
+    prices, turns = mk.tech_panels(spark, base, since or lookback("tech", begin), end)
     null = F.lit(None).cast("double")
     p_cols = [c for c in TECH if not c.startswith("turn")]
     t_cols = [c for c in TECH if c.startswith("turn")]
@@ -94,6 +107,12 @@ def barra_frame(spark: SparkSession, base: str, begin=None, end=None, units=None
 FRAMES = {"basic": basic_frame, "tech": tech_frame, "value": value_frame, "barra": barra_frame}
 
 
+def side_by_side(*tables: DataFrame) -> DataFrame:
+    """One row for each date and unit of any table, with the columns of all; those of a table without the row are NULL."""
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return both.groupBy(*RESULT_KEY).agg(*[F.first(c, ignorenulls=True).alias(c) for c in both.columns if c not in RESULT_KEY])
+
+
 def run_factor(spark: SparkSession, base: str, store: str, kind: str, begin=None, end=None, units=None):
     """Compute one factor table for a range and upsert it by (date, unit_id)."""
     df = FRAMES[kind](spark, base, begin, end, units)

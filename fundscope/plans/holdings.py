@@ -45,10 +45,19 @@ def holdings_as_of(spark: SparkSession, sf_dir: str, cutoff=DEFAULT_CUTOFF) -> D
     return hold.latest_versions(load(spark, sf_dir, "unit_holdings", COLUMNS), cutoff=cutoff)
 
 
-def quarantine_frame(spark: SparkSession, base: str, current: DataFrame) -> DataFrame:
+def _dimensions(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Known units and open days, the tables that holdings are checked against."""
     units = small(load(spark, base, "asset_units", ["l_asset_id"]).select(F.col("l_asset_id").alias("unit_id")))
-    days = small(common.open_days(spark, base, "SSE"))
-    return hold.quarantine(current, units, days)
+    return units, small(common.open_days(spark, base, "SSE"))
+
+
+def quarantine_frame(spark: SparkSession, base: str, current: DataFrame) -> DataFrame:
+    return hold.quarantine(current, *_dimensions(spark, base))
+
+
+def checked_holdings(spark: SparkSession, base: str, current: DataFrame) -> DataFrame:
+    """Current holdings with the reason why a fund job must not use them, NULL where it may."""
+    return hold.with_reason(current, *_dimensions(spark, base))
 
 
 def holdings_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,12 +66,6 @@ def holdings_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return common.save_result(spark, q, "unit_holdings_quarantine", POSITIONS_KEY)
 
 
-def trusted_holdings(spark: SparkSession, base: str, current: DataFrame) -> DataFrame:
-    """Current holdings that pass validation (the rows fund jobs may use)."""
-    bad = quarantine_frame(spark, base, current).select(*POSITIONS_KEY)
-    return current.join(bad, POSITIONS_KEY, "left_anti")
-
-
 def unit_long_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hold.long_weights(common.current_holdings(spark, sf_dir))
 

@@ -39,6 +39,13 @@ def _markets(spark: SparkSession, base: str, name: str, begin, end, date: str) -
     return a.unionByName(hk, allowMissingColumns=True)
 
 
+def last_announcements(spark: SparkSession, base: str, begin=None, end=None) -> DataFrame:
+    """Dividends of both markets as their latest announcement in the range states them."""
+    rows = _markets(spark, base, "dividend", begin, end, "announce_date")
+    terms = F.max_by(F.struct("progress", "ex_date", "pay_date", "cash_ps"), "announce_date")
+    return rows.groupBy(*DIVIDEND_KEY).agg(terms.alias("terms")).select(*DIVIDEND_KEY, "terms.*")
+
+
 def dividend_refresh(spark: SparkSession, sf_dir: str, begin=None, end=None, store: str | None = None) -> DataFrame:
     """Dividend announcements of both markets; per stock and report period the latest announcement stays."""
     rows = _markets(spark, sf_dir, "dividend", begin, end, "announce_date")

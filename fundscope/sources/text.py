@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from ..operators.credit import COLUMNS, SOURCE_NAMES
+
+# Columns of the applicant file, in its order and under its names.
+APPLICANTS = StructType([StructField("row_id", LongType()), *[StructField(f, IntegerType()) for c in COLUMNS for f, own in SOURCE_NAMES.items() if own == c]])
+
+
+@contextmanager
+def all_charsets(spark: SparkSession) -> Iterator[None]:
+    """Let Spark read and write any character set that Java knows, also when jobs run, as long as this lasts."""
+    key = "spark.sql.legacy.javaCharsets"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
-from ..operators.credit import SOURCE_NAMES
+def store_applicants(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Read a delivered applicant file once, with its character set and schema, and keep it as Parquet; an empty field is NULL."""
+    with all_charsets(spark):
+        read_applicants_csv(spark, path, APPLICANTS).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def read_applicants_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "gb18030",

@@ -179,3 +179,31 @@ def tech_job(base):
     panel = panel[(panel.date >= b) & (panel.date <= e)]
     cols = ["distance_1y"] + [f"{p}{t}" for t in HORIZONS for p in ("mom", "std", "turn")]
     return exposure(current(base), winsorize(panel[["date", "stk_code", *cols]], cols), cols)
+
+
+def forecast_job(base):
+    b, e = span(base)
+    t0 = months_back(b, 13)
+    d = _derivatives(base, t0, e)[["date", "stk_code", "mv"]]
+    d["mv"] = d.mv.replace([np.inf, -np.inf], np.nan)
+    f = pd.concat([read(base, f"consensus_forecast_{m}") for m in ("a", "hk")])
+    f = f[(f.date >= t0) & (f.date <= e) & f.net_profit.notna() & np.isfinite(f.net_profit.astype(float))]
+    profits = {k: g.sort_values("date") for k, g in f.groupby(["stk_code", "fiscal_year"])}
+    rows = []
+    for stk, g in d[d.mv.notna()].sort_values("date").groupby("stk_code"):
+        for day in sorted(set(d.date[(d.date >= b) & (d.date <= e)])):
+            mv = g.mv[g.date <= day]
+            known = profits.get((stk, day.year))
+            known = known.net_profit[known.date <= day] if known is not None else []
+            if len(mv) and len(known) and mv.iloc[-1] != 0:
+                rows.append((day, stk, known.iloc[-1] / mv.iloc[-1]))
+    x = winsorize(pd.DataFrame(rows, columns=["date", "stk_code", "ep_fwd"]), ["ep_fwd"])
+    h = current(base)
+    h = h[(h.mv > 0) & h.weight.notna()].merge(x, on=["date", "stk_code"], how="left")
+    out = []
+    for (day, unit), g in h.groupby(["date", "unit_id"]):
+        own = g[g.ep_fwd.notna()]
+        if len(own):
+            w = own.weight.sum()
+            out.append((day, unit, (own.weight * own.ep_fwd).sum() / w if w else None, w / g.weight.sum() if g.weight.sum() else None))
+    return pd.DataFrame(out, columns=["date", "unit_id", "ep_fwd", "coverage"])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundscope.plans import credit, factors, holdings, industry, market, refresh
+from fundscope.plans import credit, factors, holdings, income, industry, market, refresh, returns
 
 from .compare import assert_same, duck
 
@@ -26,6 +26,9 @@ CASES = [
     (holdings.holdings_delivery_lag, holdings.HOLDINGS_DELIVERY_LAG_SQL, ["date"]),
     (holdings.holdings_correction_report, holdings.HOLDINGS_CORRECTION_REPORT_SQL, ["unit_id", "date", "stk_code"]),
     (holdings.unit_turnover, holdings.UNIT_TURNOVER_SQL, ["date", "unit_id"]),
+    (returns.unit_return_by_industry, returns.UNIT_RETURN_BY_INDUSTRY_SQL, ["date", "unit_id", "ind_name"]),
+    (returns.unit_active_return, returns.UNIT_ACTIVE_RETURN_SQL, ["date", "unit_id", "ind_name"]),
+    (income.unit_dividend_income, income.UNIT_DIVIDEND_INCOME_SQL, ["unit_id", "market", "stk_code", "report_period"]),
     (refresh.holdings_refresh_for_user, refresh.HOLDINGS_REFRESH_FOR_USER_SQL, ["unit_id", "date", "stk_code"]),
     (refresh.dividend_refresh, refresh.DIVIDEND_REFRESH_SQL, ["market", "stk_code", "report_period"]),
     (refresh.forecast_refresh, refresh.FORECAST_REFRESH_SQL, ["market", "date", "stk_code", "fiscal_year"]),
