@@ -13,14 +13,20 @@ sorted by (stock, date) fills every column at once. No cross join is planned.
 Rolling means and deviations cut a stock's rows into blocks of T. A window of T rows
 is the end of one block and the start of the next, so it is the sum of two running
 sums: O(rows) instead of O(rows x T), and no value outside a window can touch it.
+The sums of all horizons are worked out in one vectorized pass over the rows as the
+panel's windows leave them, sorted by stock and date, so no horizon sorts them again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from ..session import small
@@ -93,27 +99,54 @@ def distance_from_high(t: int = 243, price: str = "adj_close") -> Column:
     return F.try_divide(F.col(price), F.max(price).over(frame)) - F.lit(1.0)
 
 
+def window_sums(x: np.ndarray, t: int) -> np.ndarray:
+    """Sum of the last ``t`` values at each place; 0 at the first t - 1."""
+    total = np.zeros(len(x))
+    if len(x) < t:
+        return total
+    blocks = np.concatenate([x, np.zeros(-len(x) % t)]).reshape(-1, t)
+    start, end = np.cumsum(blocks, axis=1).ravel(), np.cumsum(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    at = np.arange(t - 1, len(x))
+    total[at] = start[at] + np.where(at % t == t - 1, 0.0, end[at - t + 1])
+    return total
+
+
+def _whole_stocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables that never part a stock's rows; ``_row`` is 0 where a stock begins."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        first = np.flatnonzero(rows.column("_row").to_numpy() == 0)
+        last = int(first[-1]) if len(first) else 0
+        if last:
+            yield rows.slice(0, last)
+        held = rows.slice(last)
+    if held is not None and held.num_rows:
+        yield held
+
+
 def with_sums(df: DataFrame, x: str, horizons, squares: bool = False) -> DataFrame:
     """Add for each horizon T the count and sum (and sum of squares) of ``x`` over the last T rows of a stock."""
-    v, first, last = F.col(x), Window.unboundedPreceding, Window.unboundedFollowing
-    terms = {"n": F.when(v.isNotNull(), 1.0).otherwise(0.0), "s1": F.coalesce(v, F.lit(0.0))}
-    if squares:
-        terms["s2"] = F.coalesce(v * v, F.lit(0.0))
-    columns = df.columns
-    df = df.withColumn("_row", F.row_number().over(by_stock()) - 1)
-    for t in horizons:
-        df = df.withColumn(f"_block{t}", F.floor(F.col("_row") / t))
-        block = Window.partitionBy("stk_code", f"_block{t}").orderBy("date")
-        df = df.select("*", *[F.sum(e).over(block.rowsBetween(first, 0)).alias(f"_start_{k}_{t}") for k, e in terms.items()],
-                       *[F.sum(e).over(block.rowsBetween(0, last)).alias(f"_end_{k}_{t}") for k, e in terms.items()])
-    sums = []
-    for t in horizons:
-        whole = F.col("_row") % t == t - 1
-        for k in terms:
-            start = F.col(f"_start_{k}_{t}")
-            before = F.lag(f"_end_{k}_{t}", t - 1).over(by_stock())
-            sums.append(F.when(whole, start).otherwise(start + before).alias(f"_{k}_{x}_{t}"))
-    return df.select(*columns, *sums)
+    terms = ["n", "s1", "s2"] if squares else ["n", "s1"]
+    names = [f"_{k}_{x}_{t}" for t in horizons for k in terms]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_stocks(batches):
+            value = rows.column(x).to_numpy().astype(float)
+            known = rows.column(x).is_valid().to_numpy()
+            value = np.where(known, value, 0.0)
+            parts = dict(zip(terms, (known.astype(float), value, value * value)))
+            first = np.append(np.flatnonzero(rows.column("_row").to_numpy() == 0), rows.num_rows)
+            for t in horizons:
+                for k in terms:
+                    sums = np.concatenate([window_sums(parts[k][a:b], t) for a, b in zip(first, first[1:])])
+                    rows = rows.append_column(f"_{k}_{x}_{t}", pa.array(sums))
+            yield from rows.drop_columns(["_row"]).combine_chunks().to_batches()
+
+    # the row number makes Spark bring each stock's rows together, by date, unless they are so already
+    numbered = df.withColumn("_row", F.row_number().over(by_stock()) - 1)
+    return numbered.mapInArrow(run, T.StructType([*df.schema.fields, *[T.StructField(n, T.DoubleType()) for n in names]]))
 
 
 def rolling_mean(x: str, t: int) -> Column:
@@ -138,17 +171,14 @@ def price_factors(prices: DataFrame, horizons=HORIZONS, mom=True, std=True, dist
     ``prices`` has ``date, stk_code, adj_close`` with one dense row per panel date.
     """
     df = prices.withColumn("ret", daily_return())
+    if distance:
+        df = df.withColumn("distance_1y", distance_from_high(ANNUALIZE))
+    if mom:
+        df = df.select("*", *[momentum(t).alias(f"mom{t}") for t in horizons])
     if std:
         df = with_sums(df, "ret", horizons, squares=True)
-    cols = []
-    if distance:
-        cols.append(distance_from_high(ANNUALIZE).alias("distance_1y"))
-    for t in horizons:
-        if mom:
-            cols.append(momentum(t).alias(f"mom{t}"))
-        if std:
-            cols.append(rolling_std("ret", t, ANNUALIZE ** 0.5).alias(f"std{t}"))
-    return drop_helpers(df.select("*", *cols))
+        df = df.select("*", *[rolling_std("ret", t, ANNUALIZE ** 0.5).alias(f"std{t}") for t in horizons])
+    return drop_helpers(df)
 
 
 def turnover_factors(panel: DataFrame, horizons=HORIZONS) -> DataFrame:

@@ -54,3 +54,8 @@ def test_unpartitioned_window_is_noticed(spark):
 def test_holdings_are_read_once_and_hashed(spark, sf, kind):
     plan = plan_text(factors.FRAMES[kind](spark, sf, "20230101", "20230331"))
     assert plan.count("unit_holdings.parquet") == 1 and "amount" not in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("query", [market.stock_volatility, market.stock_turnover])
+def test_rolling_windows_sort_a_panel_once(spark, sf, query):
+    assert plan_text(query(spark, sf)).count("Sort [") == 1
