@@ -113,9 +113,14 @@ def rerun(spark: SparkSession, base: str, store: str, begin, end, units: DataFra
     jobs: dict[str, tuple[Callable[[], DataFrame], list[str]]] = {
         fac.TABLES[k]: ((lambda k=k: fac.FRAMES[k](spark, base, begin, end, units)), fac.RESULT_KEY)
         for k in ("basic", "tech", "value", "barra")}
-    detail = pi.allocation_frame(spark, base, begin, end, units)
-    jobs[pi.DETAIL_TABLE] = ((lambda: detail), pi.DETAIL_KEY)
-    jobs[pi.CR_TABLE] = ((lambda: ind.concentration(detail)), pi.CR_KEY)
+
+    def stored_detail() -> DataFrame:
+        rows = between(KeyedTable(spark, f"{store}/{pi.DETAIL_TABLE}", key=pi.DETAIL_KEY).read(), begin, end)
+        return rows if scope is None else rows.join(scope, "unit_id", "left_semi")
+
+    # the concentration job reads the detail that the job before it has saved
+    jobs[pi.DETAIL_TABLE] = ((lambda: pi.allocation_frame(spark, base, begin, end, units)), pi.DETAIL_KEY)
+    jobs[pi.CR_TABLE] = ((lambda: ind.concentration(stored_detail())), pi.CR_KEY)
     status = []
     for table, (make, key) in jobs.items():
         t = KeyedTable(spark, f"{store}/{table}", key=key)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundscope.plans import credit, factors, holdings, industry, market
+from fundscope.plans import credit, factors, forecast, holdings, income, industry, market, returns
 
 QUERIES = [
     industry.allocation_frame, industry.concentration_frame, industry.industry_concentration_first_ties,
@@ -23,6 +23,7 @@ QUERIES = [
     market.ah_close_panel, market.stock_daily_return, market.stock_momentum, market.stock_volatility,
     market.stock_turnover, market.stock_distance_1y, market.stock_value_yields, market.stock_size_factors,
     market.stock_listing_years, market.cross_section_winsorize, market.cross_section_bounds_approx,
+    returns.unit_return_by_industry, returns.unit_active_return, income.unit_dividend_income, forecast.forecast_frame,
     market.stock_tech_panel, market.quote_gap_report, market.valuation_nonfinite_report,
 ]
 
