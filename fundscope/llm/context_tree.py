@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import numpy as np
 
-_BYTE = np.uint64(8)
-
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 6 on."""
@@ -25,17 +23,28 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(product)
 
 
-def _log_kt(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-    """Log-probability of a sequence with those counts."""
-    return log_gamma(ones + 0.5) + log_gamma(zeros + 0.5) - log_gamma(ones + zeros + 1) - np.log(np.pi)
+#: Logarithms of gamma(n + 0.5) and of gamma(n + 1) for the counts n that nearly all nodes have.
+_SMALL = np.arange(1 << 16)
+_HALF, _WHOLE = log_gamma(_SMALL + 0.5), log_gamma(_SMALL + 1.0)
+
+
+def _log_kt(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Log-probability of a sequence of total bits with so many ones."""
+    few = np.minimum(total, len(_SMALL) - 1)
+    own = _HALF[np.minimum(ones, few)] + _HALF[np.minimum(total - ones, few)] - _WHOLE[few]
+    many = np.flatnonzero(total > few)
+    own[many] = log_gamma(ones[many] + 0.5) + log_gamma(total[many] - ones[many] + 0.5) - log_gamma(total[many] + 1.0)
+    return own - np.log(np.pi)
 
 
-def summed(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, with the sums of their values."""
+def grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the keys, where in it each distinct key begins, and each key's place among the distinct ones."""
     order = np.argsort(key, kind="stable")
-    key = key[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, int)
-    return (key[first], *(np.add.reduceat(x[order], first) if len(first) else x for x in values))
+    new = np.ones(len(key), bool)
+    np.not_equal(key[order[1:]], key[order[:-1]], out=new[1:])
+    place = np.empty(len(key), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return order, np.flatnonzero(new), place
 
 
 def suffix(gram: np.ndarray, depth: int) -> np.ndarray:
@@ -43,94 +52,51 @@ def suffix(gram: np.ndarray, depth: int) -> np.ndarray:
     return gram & np.uint64((1 << 8 * (depth + 1)) - 1)
 
 
-def _node(gram: np.ndarray, j: int) -> np.ndarray:
-    """Context and the first j bits of the byte, with a 1 before them."""
-    return gram >> _BYTE << _BYTE | np.uint64(1 << j) | (gram & np.uint64(255)) >> np.uint64(8 - j)
-
-
 def depths(gram: np.ndarray, number: np.ndarray, below: np.ndarray | None, low: int, high: int) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
     """Nodes on the way to each gram, from depth high to low, for grams in order that share their nearest low bytes of context or not at all.
 
-    below has for each gram the weighted estimates of the depth under high, one column a bit;
+    below has for each gram the weighted estimates of the depth under high, one row a bit;
     None if there is none. Gives for each depth the estimates of a 1 (NaN where training has
     seen nothing), how far they count, and each gram's place at the depth above; then the
     grams, numbers and below of the depth above low.
     """
     out = []
     for d in range(high, low - 1, -1):
-        one, share, weighted = np.empty((len(gram), 8)), np.empty((len(gram), 8)), np.zeros((len(gram), 8))
+        one, share, weighted = np.empty((8, len(gram))), np.empty((8, len(gram)), np.float32), np.zeros((8, len(gram)))
         for j in range(8):
             node = gram >> np.uint64(8 - j)
-            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-            size = np.diff(np.append(first, len(gram)))
-            total = np.add.reduceat(number, first).astype(float)
-            ones = np.add.reduceat(np.where(gram >> np.uint64(7 - j) & np.uint64(1) == 1, number, 0), first).astype(float)
-            own = _log_kt(ones, total - ones)
-            mixed = np.logaddexp(own, own if below is None else np.add.reduceat(below[:, j], first)) - np.log(2)
-            weighted[first, j] = mixed
-            one[:, j] = np.repeat(np.where(total > 0, (ones + 0.5) / (total + 1), np.nan), size)
-            share[:, j] = np.repeat(np.exp(own - np.log(2) - mixed), size)
-        gram, place = np.unique(suffix(gram, d - 1), return_inverse=True)
+            new = np.ones(len(gram), bool)
+            np.not_equal(node[1:], node[:-1], out=new[1:])
+            first, of = np.flatnonzero(new), np.cumsum(new) - 1
+            total = np.add.reduceat(number, first)
+            ones = np.add.reduceat(number * (gram >> np.uint64(7 - j) & np.uint64(1)).astype(np.int64), first)
+            own = _log_kt(ones, total)
+            mixed = (own if below is None else np.logaddexp(own, np.add.reduceat(below[j], first)) - np.log(2))
+            weighted[j, first] = mixed
+            one[j] = np.where(total > 0, (ones + 0.5) / (total + 1), np.nan)[of]
+            share[j] = np.exp(own - np.log(2) - mixed)[of]
+        shorter = suffix(gram, d - 1)
+        order, first, place = grouped(shorter)
         out.append((one, share, place))
-        number = np.bincount(place, number).astype(np.int64)
-        below = np.stack([np.bincount(place, weighted[:, j]) for j in range(8)], 1)
+        gram, number = shorter[order[first]], np.add.reduceat(number[order], first)
+        below = np.stack([np.add.reduceat(w[order], first) for w in weighted])
     return out, (gram, number, below)
 
 
 #: What is known above depth 0, for each bit: the estimate, its part from the depths so far, and how far longer contexts count.
-START = np.repeat([0.5, 0.0, 1.0], 8)[None]
+START = np.repeat([0.5, 0.0, 1.0], 8)[:, None]
 
 
 def estimated(found: list[tuple[np.ndarray, ...]], state: np.ndarray) -> np.ndarray:
-    """The state of each gram at the deepest of the found depths, from that of the depth above them."""
+    """The state of each gram, one column a gram, at the deepest of the found depths, from that of the depth above them."""
     for one, share, place in reversed(found):
-        last, part, rest = np.split(state[place], 3, 1)
+        last, part, rest = np.split(state[:, place], 3)
         seen = ~np.isnan(one)
-        state = np.hstack([np.where(seen, part + rest * one, last), np.where(seen, part + rest * share * one, part), np.where(seen, rest * (1 - share), rest)])
+        state = np.vstack([np.where(seen, part + rest * one, last), np.where(seen, part + rest * share * one, part), np.where(seen, rest * (1 - share), rest)])
     return state
 
 
 def log10(gram: np.ndarray, state: np.ndarray) -> np.ndarray:
     """Log-probability of the byte of each gram."""
-    bit = gram[:, None] >> np.arange(7, -1, -1).astype(np.uint64) & np.uint64(1) == 1
-    return np.log10(np.where(bit, state[:, :8], 1 - state[:, :8])).sum(1)
-
-
-class ContextTree:
-    """A tree trained on the counts of grams, given for each depth from 0 on."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        #: For each depth the nodes, their estimates of a 1 and how far these count against longer contexts.
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        deeper = None
-        for d in reversed(range(len(counts))):
-            gram, count = counts[d]
-            bits = [gram >> np.uint64(7 - j) & np.uint64(1) == 1 for j in range(8)]
-            key, one, zero = summed(np.concatenate([_node(gram, j) for j in range(8)]), np.concatenate([bit * count for bit in bits]).astype(float), np.concatenate([~bit * count for bit in bits]).astype(float))
-            own = _log_kt(one, zero)
-            other = own.copy()
-            if deeper is not None:
-                at = np.searchsorted(key, deeper[0])
-                real = (at < len(key)) & (key[np.minimum(at, len(key) - 1)] == deeper[0]) if len(key) else np.zeros(len(at), bool)
-                other[at[real]] = deeper[1][real]
-            weighted = np.logaddexp(own, other) - np.log(2)
-            if d:
-                deeper = summed(suffix(key, d - 1), weighted)
-            self.levels.insert(0, (key, ((one + 0.5) / (one + zero + 1)).astype(np.float32), np.exp(own - np.log(2) - weighted).astype(np.float32)))
-
-    def log10(self, gram: np.ndarray) -> np.ndarray:
-        """Log-probability of the byte of each gram after its context. A context that training has not seen adds nothing."""
-        total = np.zeros(len(gram))
-        for j in range(8):
-            estimate, longer = np.full(len(gram), 0.5), np.zeros(len(gram), bool)
-            for d, (key, one, share) in reversed(list(enumerate(self.levels))):
-                if not len(key):
-                    continue
-                node = _node(suffix(gram, d), j)
-                at = np.minimum(np.searchsorted(key, node), len(key) - 1)
-                real = key[at] == node
-                part = np.where(longer, share[at], 1)
-                estimate = np.where(real, part * one[at] + (1 - part) * estimate, estimate)
-                longer |= real
-            total += np.log10(np.where(gram >> np.uint64(7 - j) & np.uint64(1) == 1, estimate, 1 - estimate))
-        return total
+    bit = gram >> np.arange(7, -1, -1).astype(np.uint64)[:, None] & np.uint64(1) == 1
+    return np.log10(np.where(bit, state[:8], 1 - state[:8])).sum(0)

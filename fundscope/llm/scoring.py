@@ -5,26 +5,29 @@ each followed by a space, and an end. The word model knows how often each word w
 Counts of words and of contexts are exact over all training texts, however many there are.
 
 A null text has no words, only the end. Rows without an id are scored, and those that
-repeat an id are scored alike.
+repeat an id are scored each by its own text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.context_tree import START, depths, estimated, log10, suffix
-from fundscope.llm.packed import packed, unpacked
+from fundscope.llm.context_tree import START, depths, estimated, grouped, log10, suffix
 from fundscope.llm.text import Words, mix, unused, words
 
 #: Bytes of context; a gram of at most 7 is one number.
 DEPTH = 7
 #: Contexts from so many bytes on are in the bucket of their nearest so many.
 LOWS = (0, 2, 4)
+#: Texts are held in shards of about this many bytes. Larger ones ask less, as grams repeat, but need more memory.
+SHARD_BYTES = 8 << 20
 #: The end of a text, as a byte and as a word.
 END_BYTE, END_WORD = 10, np.uint64(0)
 
@@ -57,26 +60,29 @@ def spread(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0] for x in plain)])
 
 
-def asked(gram: np.ndarray, low: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets that hold the grams, by their nearest low bytes of context; the grams' order by bucket, and where each bucket's begin."""
-    bucket = (mix(suffix(gram, low) >> np.uint64(8)) % np.uint64(parts)).astype(int) if low else np.zeros(len(gram), int)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(parts + 1))
-    full = np.flatnonzero(np.diff(edges))
-    return full, order, np.append(edges[full], len(gram))
+def near(gram: np.ndarray, low: int, parts: int) -> np.ndarray:
+    """Buckets of the grams, by their nearest low bytes of context."""
+    return (mix(suffix(gram, low) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64) if low else np.zeros(len(gram), np.int64)
 
 
-def question(shard: int, gram: np.ndarray, number: np.ndarray, below: np.ndarray, low: int, parts: int) -> pa.Table:
-    """A row for each bucket with its grams, how often training has seen them and what is known of longer contexts."""
-    full, order, edges = asked(gram, low, parts)
-    columns = {n: pa.array([squeezed(x[order[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary()) for n, x in (("gram", gram), ("seen", number), ("below", below))}
-    return pa.table({"bucket": pa.array(full, pa.int32()), "shard": pa.array(np.full(len(full), shard), pa.int32()), **columns})
+def question(shard: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """A row for each bucket with its part of each column."""
+    order, first, _ = grouped(bucket)
+    edges = np.append(first, len(bucket))
+    parts = {n: pa.array([squeezed(x[order[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary()) for n, x in columns.items()}
+    return pa.table({"bucket": pa.array(bucket[order[first]], pa.int32()), "shard": pa.array(np.full(len(first), shard), pa.int32()), **parts})
 
 
-def answered(rows: pa.Table, gram: np.ndarray, low: int, parts: int, kind: type, width: int = 1) -> np.ndarray:
-    """The buckets' answers in the order of the grams."""
-    out = np.empty((len(gram), width), kind)
-    out[asked(gram, low, parts)[1]] = spread(rows.sort_by("bucket"), "answer", kind).reshape(-1, width)
+def replied(rows: pa.Table, asked: str, answer: np.ndarray) -> pa.Array:
+    """The answers to a bucket's questions, a part for each row of 8-byte numbers that it was asked."""
+    edges = np.cumsum([0, *(int.from_bytes(x[:8], "little") // 8 for x in rows.column(asked).to_pylist())])
+    return pa.array([squeezed(answer[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
+
+
+def answered(rows: pa.Table, bucket: np.ndarray, kind: type, width: int = 1) -> np.ndarray:
+    """The buckets' answers in the order of what was asked."""
+    out = np.empty((len(bucket), width), kind)
+    out[np.argsort(bucket, kind="stable")] = spread(rows.sort_by("bucket"), "answer", kind).reshape(-1, width)
     return out
 
 
@@ -94,23 +100,27 @@ def byte_scores(questions: DataFrame, depth: int, parts: int) -> DataFrame:
     highs = [*(k - 1 for k in lows[1:]), depth]
 
     def found(rows: pa.Table, low: int, high: int) -> tuple:
-        gram, place = np.unique(spread(rows, "gram", np.uint64), return_inverse=True)
-        number = np.bincount(place, spread(rows, "seen", np.int64)).astype(np.int64)
+        gram = spread(rows, "gram", np.uint64)
+        order, first, place = grouped(gram)
+        number = np.add.reduceat(spread(rows, "seen", np.int64)[order], first)
         below = spread(rows, "below", np.float64).reshape(-1, 8) if high < depth else None
         if below is not None:
-            below = np.stack([np.bincount(place, below[:, j]) for j in range(8)], 1)
+            below = np.stack([np.add.reduceat(below[order, j], first) for j in range(8)])
+        gram = gram[order[first]]
         return gram, place, *depths(gram, number, below, low, high)
 
     def up(k: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda rows: question(rows.column("bucket")[0].as_py(), *found(rows, lows[k], highs[k])[3], lows[k - 1], parts)
+        def ask(rows: pa.Table) -> pa.Table:
+            gram, number, below = found(rows, lows[k], highs[k])[3]
+            return question(rows.column("bucket")[0].as_py(), near(gram, lows[k - 1], parts), {"gram": gram, "seen": number, "below": below.T})
+        return ask
 
     def down(k: int) -> Callable[..., pa.Table]:
         def answer(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
             gram, place, nodes, above = found(rows, lows[k], highs[k])
-            state = estimated(nodes, answered(replies, above[0], lows[k - 1], parts, np.float64, 24) if k else START)
-            value = log10(gram, state).astype(np.float32) if highs[k] == depth else state
-            edges = np.cumsum([0, *(int.from_bytes(x[:8], "little") // 8 for x in rows.column("gram").to_pylist())])
-            return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "answer": pa.array([squeezed(value[place[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())})
+            state = estimated(nodes, answered(replies, near(above[0], lows[k - 1], parts), np.float64, 24).T if k else START)
+            value = log10(gram, state).astype(np.float32) if highs[k] == depth else state.T
+            return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "answer": replied(rows, "gram", value[place])})
         return answer
 
     asks = [questions]
@@ -124,12 +134,22 @@ def byte_scores(questions: DataFrame, depth: int, parts: int) -> DataFrame:
 
 
 def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
-    """Rows (doc_id, learned, n_tokens, n_known, train_tokens, base_score, score), with log10 probabilities; learns says which rows train."""
+    """Rows (doc_id, learned, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte); learns says which rows train.
+
+    Scores are log10 probabilities; bits_per_byte is the model's code length for each byte that it reads.
+    """
     mark = unused(docs, "learns")
     docs = docs.withColumn(mark, F.coalesce(learns, F.lit(False)))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low = max(k for k in LOWS if k <= depth)
-    shards = docs.select(F.pmod(F.xxhash64(doc_id), F.lit(4 * parts)).cast("int").alias("shard"), F.col(doc_id).alias("doc"), F.col(mark).alias("learns"), F.col(text).alias("text")).groupBy("shard")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # Texts without an id are told apart by what they say.
+    shard = F.pmod(F.xxhash64(doc_id, text), F.lit(size // SHARD_BYTES + 1)).cast("int")
+    shards = docs.select(shard.alias("shard"), F.col(doc_id).alias("doc"), F.col(mark).alias("learns"), F.col(text).alias("text")).groupBy("shard")
+
+    def of(code: np.ndarray) -> np.ndarray:
+        """Buckets of the tokens."""
+        return (code % np.uint64(parts)).astype(np.int64)
 
     def tokens(rows: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """Words; all distinct tokens, the end first; the place of each word among them; which rows train."""
@@ -141,47 +161,45 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         found, code, place, own = tokens(rows)
         number = np.bincount(place[own[found.text]], minlength=len(code))
         number[0] += own.sum()
-        return packed((code % np.uint64(parts)).astype(int), parts, rows.column("shard")[0].as_py(), {"code": code, "number": number})
+        return question(rows.column("shard")[0].as_py(), of(code), {"code": code, "number": number})
 
     def ask(rows: pa.Table) -> pa.Table:
         gram, begin = grams(words(rows.column("text"), lower=True), depth)
-        different = np.unique(gram)
+        # Counting makes numpy sort, which is several times as fast here as its hashing.
+        different, _ = np.unique(gram, return_counts=True)
         learned, number = np.unique(gram[np.repeat(rows.column("learns").to_numpy(), np.diff(begin))], return_counts=True)
         seen = np.zeros(len(different), np.int64)
         seen[np.searchsorted(different, learned)] = number
-        return question(rows.column("shard")[0].as_py(), different, seen, np.empty((len(different), 0)), low, parts)
+        return question(rows.column("shard")[0].as_py(), near(different, low, parts), {"gram": different, "seen": seen, "below": np.empty((len(different), 0))})
 
     def merge(rows: pa.Table) -> pa.Table:
-        code, number = unpacked(rows, "code", np.uint64), unpacked(rows, "number", np.int64)
-        different, place = np.unique(code, return_inverse=True)
-        total = np.bincount(place, number, len(different)).astype(np.int64)
-        edges = np.cumsum([0, *(len(x) // 8 for x in rows.column("code").to_pylist())])
-        answer = [total[place[a:b]].tobytes() for a, b in zip(edges, edges[1:])]
-        sums = [[int(total.sum()), int((total > 0).sum())], *([0, 0] for _ in answer[1:])]
-        return pa.table({"shard": rows.column("shard"), "code": rows.column("code"), "number": pa.array(answer, pa.binary()), "tokens": pa.array([x[0] for x in sums], pa.int64()), "different": pa.array([x[1] for x in sums], pa.int64())})
+        order, first, place = grouped(spread(rows, "code", np.uint64))
+        total = np.add.reduceat(spread(rows, "number", np.int64)[order], first)
+        sums = [[int(total.sum()), int((total > 0).sum())], *([0, 0] for _ in range(rows.num_rows - 1))]
+        return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "answer": replied(rows, "code", total[place]), "tokens": pa.array([x[0] for x in sums], pa.int64()), "different": pa.array([x[1] for x in sums], pa.int64())})
 
     def judge(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        names = ["doc", "learned", "n_tokens", "n_known", "base", "score"]
+        names = ["doc", "learned", "n_tokens", "n_known", "base", "score", "n_bytes"]
         if not rows.num_rows:
-            return pa.table([pa.array([], k) for k in (rows.schema.field("doc").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], names)
+            return pa.table([pa.array([], k) for k in (rows.schema.field("doc").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())], names)
         found, code, place, own = tokens(rows)
-        number = np.zeros(len(code), np.int64)
-        of_words = replies.filter(replies.column("answer").is_null())
-        number[np.searchsorted(code, unpacked(of_words, "code", np.uint64))] = unpacked(of_words, "number", np.int64)
+        about_words = replies.column("words")
+        number = answered(replies.filter(about_words), of(code), np.int64)[:, 0]
         sums = lambda x, at: (total := np.concatenate([[0], np.cumsum(x)]))[at[1:]] - total[at[:-1]]
         gram, begin = grams(found, depth)
         different, at = np.unique(gram, return_inverse=True)
-        chance = answered(replies.filter(replies.column("answer").is_valid()), different, low, parts, np.float32)[:, 0].astype(float)
+        chance = answered(replies.filter(pc.invert(about_words)), near(different, low, parts), np.float32)[:, 0].astype(float)
         n = np.diff(found.first) + 1
         known = sums(number[place] > 0, found.first) + (number[0] > 0)
         base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
-        return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(sums(chance[at], begin))], names)
+        return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(sums(chance[at], begin)), pa.array(np.diff(begin))], names)
 
-    counted = shards.applyInArrow(count, "bucket int, shard int, code binary, number binary").groupBy("bucket").applyInArrow(merge, "shard int, code binary, number binary, tokens long, different long")
+    counted = shards.applyInArrow(count, "bucket int, shard int, code binary, number binary").groupBy("bucket").applyInArrow(merge, f"{ANSWER}, tokens long, different long")
     kind = docs.schema[doc_id].dataType.simpleString()
-    replies = counted.select("shard", "code", "number").unionByName(byte_scores(shards.applyInArrow(ask, QUESTION), depth, parts), allowMissingColumns=True)
-    judged = shards.cogroup(replies.groupBy("shard")).applyInArrow(judge, f"doc {kind}, learned boolean, n_tokens long, n_known long, base double, score double")
+    replies = counted.select("shard", "bucket", "answer", F.lit(True).alias("words")).unionByName(byte_scores(shards.applyInArrow(ask, QUESTION), depth, parts).withColumn("words", F.lit(False)))
+    judged = shards.cogroup(replies.groupBy("shard")).applyInArrow(judge, f"doc {kind}, learned boolean, n_tokens long, n_known long, base double, score double, n_bytes long")
     all_tokens, different = (counted.agg(F.sum(c)).scalar() for c in ("tokens", "different"))
     return judged.select(
         F.col("doc").alias(doc_id), "learned", "n_tokens", "n_known", all_tokens.alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.log10(all_tokens + different + 1)).alias("base_score"), "score")
+        (F.col("base") - F.col("n_tokens") * F.log10(all_tokens + different + 1)).alias("base_score"), "score",
+        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))

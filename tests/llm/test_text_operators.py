@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundscope.llm import decontaminate, language, lines, ngram_join, pieces, quality, scoring, secrets, substrings
 from fundscope.llm.components import components
-from fundscope.llm.context_tree import ContextTree, summed
+from fundscope.llm.context_tree import START, depths, estimated, log10
 from fundscope.llm.signature_tree import SignatureTree, links
 from fundscope.llm.text import words
 
@@ -207,19 +207,48 @@ def test_text_scores(spark, odd_docs, no_docs):
     assert scoring.score(no_docs, F.lit(True)).count() == 0
 
 
+def plain_tree(texts, depth):
+    """Log-probability of a text after the ends before it, from a dictionary of all contexts, with one factor for each bit seen."""
+    def steps(text):
+        for i in range(depth, len(text)):
+            bits = f"{text[i]:08b}"
+            yield from ((text[i - depth : i], bits[:j], int(bits[j])) for j in range(8))
+
+    seen = {}
+    for context, before, bit in (x for text in texts for x in steps(text)):
+        for d in range(depth + 1):
+            seen.setdefault((context[depth - d :], before), [0, 0])[bit] += 1
+    below, share = Counter(), {}
+    for node in sorted(seen, key=lambda x: -len(x[0])):
+        zeros, ones = seen[node]
+        own = sum(math.log(k + 0.5) for n in (zeros, ones) for k in range(n)) - sum(math.log(k + 1) for k in range(zeros + ones))
+        other = below[node] if len(node[0]) < depth else own
+        top = max(own, other)
+        both = top + math.log((math.exp(own - top) + math.exp(other - top)) / 2)
+        share[node] = math.exp(own - both) / 2
+        below[node[0][1:], node[1]] += both if node[0] else 0
+
+    def chance(context, before, bit):
+        known = [(context[depth - d :], before) for d in range(depth + 1) if (context[depth - d :], before) in seen]
+        one = 0.5
+        for node in reversed(known):
+            own = (seen[node][1] + 0.5) / (sum(seen[node]) + 1)
+            one = own if node is known[-1] else share[node] * own + (1 - share[node]) * one
+        return one if bit else 1 - one
+
+    return lambda text: sum(math.log10(chance(*x)) for x in steps(text))
+
+
 @pytest.mark.parametrize("depth", [1, 4, 7])
-def test_every_context_counts(spark, odd_docs, depth):
+def test_every_context_counts(spark, odd_docs, depth, monkeypatch):
     """Scores are those of a tree with all contexts, also those seen once."""
+    monkeypatch.setattr(scoring, "SHARD_BYTES", 1000)
     docs = odd_docs.where("doc_id is not null")
     read = {r["doc_id"]: b"\n" * depth + b"".join(w + b" " for w in (r["text"] or "").encode().lower().split()) + b"\n" for r in docs.collect()}
-    grams = lambda data, d: np.array([int.from_bytes(data[i - d : i + 1], "big") for i in range(depth, len(data))], np.uint64)
-    counts = []
-    for d in range(depth + 1):
-        own = np.concatenate([grams(x, d) for i, x in read.items() if i < 80])
-        counts.append(summed(own, np.ones(len(own), np.int64)))
-    tree = ContextTree(counts)
+    score = plain_tree([x for i, x in read.items() if i < 80], depth)
     found = by_id(scoring.score(docs, F.col("doc_id") < 80, depth=depth))
-    assert len(found) == len(read) and all(math.isclose(found[i]["score"], tree.log10(grams(x, depth)).sum(), rel_tol=1e-5) for i, x in read.items())
+    assert len(found) == len(read) and all(math.isclose(found[i]["score"], score(x), rel_tol=1e-5) for i, x in read.items())
+    assert all(math.isclose(found[i]["bits_per_byte"], -score(x) / math.log10(2) / (len(x) - depth), rel_tol=1e-5) for i, x in read.items())
 
 
 def test_long_contexts_count(spark):
@@ -232,10 +261,12 @@ def test_long_contexts_count(spark):
 
 def test_context_tree_is_a_distribution():
     text = np.frombuffer(b"abracadabra " * 30, np.uint8).astype(np.uint64)
-    gram = text[2:] | text[1:-1] << np.uint64(8) | text[:-2] << np.uint64(16)
-    tree = ContextTree([summed(gram & np.uint64((1 << 8 * (d + 1)) - 1), np.ones(len(gram))) for d in range(3)])
+    learned, number = np.unique(text[2:] | text[1:-1] << np.uint64(8) | text[:-2] << np.uint64(16), return_counts=True)
     after = np.uint64(ord("a") << 16 | ord("b") << 8) + np.arange(256, dtype=np.uint64)
-    chance = 10 ** tree.log10(after)
+    gram = np.union1d(learned, after)
+    seen = np.zeros(len(gram), np.int64)
+    seen[np.searchsorted(gram, learned)] = number
+    chance = 10 ** log10(gram, estimated(depths(gram, seen, None, 0, 2)[0], START))[np.searchsorted(gram, after)]
     assert math.isclose(chance.sum(), 1, rel_tol=1e-6) and chance[ord("r")] > 0.9
 
 
