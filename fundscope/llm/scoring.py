@@ -20,20 +20,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.llm.context_tree import START, depths, estimated, grouped, log10, suffix
-from fundscope.llm.text import Words, mix, unused, words
+from fundscope.llm.text import SLICE_BYTES, Words, mix, unused, words
 
 #: Bytes of context; a gram of at most 7 is one number.
 DEPTH = 7
 #: Contexts from so many bytes on are in the bucket of their nearest so many.
 LOWS = (0, 2, 4)
 #: Texts are held in shards of about this many bytes. Larger ones ask less, as grams repeat, but need more memory.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 #: The end of a text, as a byte and as a word.
 END_BYTE, END_WORD = 10, np.uint64(0)
 
 
 def grams(found: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Gram of each byte of the texts as the model reads them, and where each text begins. Before a text stand ends."""
+    read = np.concatenate([[0], np.cumsum(found.end - found.start + 1)])[found.first] + np.arange(len(found.first))
+    gram, cuts = np.empty(read[-1], np.uint64), [0]
+    while cuts[-1] < len(read) - 1:
+        a = cuts[-1]
+        cuts.append(max(a + 1, int(np.searchsorted(read, read[a] + SLICE_BYTES, "right")) - 1))
+        own = slice(found.first[a], found.first[cuts[-1]])
+        part = Words(found.data, found.start[own], found.end[own], found.first[a : cuts[-1] + 1] - found.first[a], found.hash[own])
+        gram[read[a] : read[cuts[-1]]] = _grams(part, depth)
+    return gram, read
+
+
+def _grams(found: Words, depth: int) -> np.ndarray:
     size = found.end - found.start + 1
     after = np.cumsum(np.concatenate([[0], size]))
     texts = len(found.first) - 1
@@ -45,7 +57,36 @@ def grams(found: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     data[at + size - 1] = 32
     window = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
     gram = window[np.arange(begin[-1]) + 7 * np.repeat(np.arange(texts), np.diff(begin))].astype(np.uint64)
-    return suffix(gram, depth), begin
+    return suffix(gram, depth)
+
+
+def finder(distinct: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the places of keys among the distinct ones, where all of them are.
+
+    A hash of the key is its address in a table; keys whose address another one took are in the next table.
+    """
+    tables, left = [], np.arange(len(distinct), dtype=np.int32)
+    address = lambda key, bits, seed: mix(key, seed) >> np.uint64(64 - bits)
+    while len(left):
+        bits = len(left).bit_length() + 1
+        table, at = np.zeros(1 << bits, np.int32), address(distinct[left], bits, len(tables))
+        table[at] = left
+        tables.append((bits, table))
+        left = left[table[at] != left]
+
+    def find(key: np.ndarray) -> np.ndarray:
+        place, rest = np.zeros(len(key), np.int32), np.arange(len(key))
+        for seed, (bits, table) in enumerate(tables):
+            place[rest] = table[address(key[rest], bits, seed)]
+            rest = rest[distinct[place[rest]] != key[rest]]
+        return place
+
+    return find
+
+
+def rounded(x: np.ndarray) -> np.ndarray:
+    """The numbers to 17 binary digits, which compress better than all 24."""
+    return ((x.astype(np.float32).view(np.uint32) + np.uint32(64)) & np.uint32(0xFFFFFF80)).view(np.float32)
 
 
 def squeezed(x: np.ndarray) -> bytes:
@@ -60,9 +101,14 @@ def spread(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0] for x in plain)])
 
 
+def dealt(code: np.ndarray, parts: int) -> np.ndarray:
+    """Buckets of the codes, as the smallest kind of number that holds them, since numpy sorts short ones much faster."""
+    return (code % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+
 def near(gram: np.ndarray, low: int, parts: int) -> np.ndarray:
     """Buckets of the grams, by their nearest low bytes of context."""
-    return (mix(suffix(gram, low) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64) if low else np.zeros(len(gram), np.int64)
+    return dealt(mix(suffix(gram, low) >> np.uint64(8)), parts) if low else np.zeros(len(gram), np.uint8)
 
 
 def question(shard: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
@@ -70,7 +116,7 @@ def question(shard: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) ->
     order, first, _ = grouped(bucket)
     edges = np.append(first, len(bucket))
     parts = {n: pa.array([squeezed(x[order[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary()) for n, x in columns.items()}
-    return pa.table({"bucket": pa.array(bucket[order[first]], pa.int32()), "shard": pa.array(np.full(len(first), shard), pa.int32()), **parts})
+    return pa.table({"bucket": pa.array(bucket[order[first]].astype(np.int32)), "shard": pa.array(np.full(len(first), shard), pa.int32()), **parts})
 
 
 def replied(rows: pa.Table, asked: str, answer: np.ndarray) -> pa.Array:
@@ -119,7 +165,7 @@ def byte_scores(questions: DataFrame, depth: int, parts: int) -> DataFrame:
         def answer(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
             gram, place, nodes, above = found(rows, lows[k], highs[k])
             state = estimated(nodes, answered(replies, near(above[0], lows[k - 1], parts), np.float64, 24).T if k else START)
-            value = log10(gram, state).astype(np.float32) if highs[k] == depth else state.T
+            value = rounded(log10(gram, state)) if highs[k] == depth else state.T
             return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "answer": replied(rows, "gram", value[place])})
         return answer
 
@@ -147,10 +193,6 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
     shard = F.pmod(F.xxhash64(doc_id, text), F.lit(size // SHARD_BYTES + 1)).cast("int")
     shards = docs.select(shard.alias("shard"), F.col(doc_id).alias("doc"), F.col(mark).alias("learns"), F.col(text).alias("text")).groupBy("shard")
 
-    def of(code: np.ndarray) -> np.ndarray:
-        """Buckets of the tokens."""
-        return (code % np.uint64(parts)).astype(np.int64)
-
     def tokens(rows: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """Words; all distinct tokens, the end first; the place of each word among them; which rows train."""
         found = words(rows.column("text"), lower=True)
@@ -161,7 +203,7 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         found, code, place, own = tokens(rows)
         number = np.bincount(place[own[found.text]], minlength=len(code))
         number[0] += own.sum()
-        return question(rows.column("shard")[0].as_py(), of(code), {"code": code, "number": number})
+        return question(rows.column("shard")[0].as_py(), dealt(code, parts), {"code": code, "number": number})
 
     def ask(rows: pa.Table) -> pa.Table:
         gram, begin = grams(words(rows.column("text"), lower=True), depth)
@@ -184,15 +226,18 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
             return pa.table([pa.array([], k) for k in (rows.schema.field("doc").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())], names)
         found, code, place, own = tokens(rows)
         about_words = replies.column("words")
-        number = answered(replies.filter(about_words), of(code), np.int64)[:, 0]
+        number = answered(replies.filter(about_words), dealt(code, parts), np.int64)[:, 0]
         sums = lambda x, at: (total := np.concatenate([[0], np.cumsum(x)]))[at[1:]] - total[at[:-1]]
         gram, begin = grams(found, depth)
-        different, at = np.unique(gram, return_inverse=True)
-        chance = answered(replies.filter(pc.invert(about_words)), near(different, low, parts), np.float32)[:, 0].astype(float)
+        different, _ = np.unique(gram, return_counts=True)
+        chance = answered(replies.filter(pc.invert(about_words)), near(different, low, parts), np.float32)[:, 0]
+        find, value = finder(different), np.empty(len(gram), np.float32)
+        for a in range(0, len(gram), SLICE_BYTES):
+            value[a : a + SLICE_BYTES] = chance[find(gram[a : a + SLICE_BYTES])]
         n = np.diff(found.first) + 1
         known = sums(number[place] > 0, found.first) + (number[0] > 0)
         base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
-        return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(sums(chance[at], begin)), pa.array(np.diff(begin))], names)
+        return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(np.add.reduceat(value, begin[:-1], dtype=float)), pa.array(np.diff(begin))], names)
 
     counted = shards.applyInArrow(count, "bucket int, shard int, code binary, number binary").groupBy("bucket").applyInArrow(merge, f"{ANSWER}, tokens long, different long")
     kind = docs.schema[doc_id].dataType.simpleString()
