@@ -60,6 +60,15 @@ def _grams(found: Words, depth: int) -> np.ndarray:
     return suffix(gram, depth)
 
 
+def counted_keys(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and how often each is there. Sorts the keys in place, as there may be many."""
+    key.sort()
+    new = np.ones(len(key), bool)
+    np.not_equal(key[1:], key[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    return key[first], np.diff(np.append(first, len(key)))
+
+
 def finder(distinct: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives the places of keys among the distinct ones, where all of them are.
 
@@ -207,9 +216,11 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
 
     def ask(rows: pa.Table) -> pa.Table:
         gram, begin = grams(words(rows.column("text"), lower=True), depth)
-        # Counting makes numpy sort, which is several times as fast here as its hashing.
-        different, _ = np.unique(gram, return_counts=True)
-        learned, number = np.unique(gram[np.repeat(rows.column("learns").to_numpy(), np.diff(begin))], return_counts=True)
+        own = np.repeat(rows.column("learns").to_numpy(), np.diff(begin))
+        learned, others = gram[own], gram[~own]
+        del gram, own
+        learned, number = counted_keys(learned)
+        different, _ = counted_keys(np.concatenate([learned, counted_keys(others)[0]]))
         seen = np.zeros(len(different), np.int64)
         seen[np.searchsorted(different, learned)] = number
         return question(rows.column("shard")[0].as_py(), near(different, low, parts), {"gram": different, "seen": seen, "below": np.empty((len(different), 0))})
@@ -228,15 +239,16 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         about_words = replies.column("words")
         number = answered(replies.filter(about_words), dealt(code, parts), np.int64)[:, 0]
         sums = lambda x, at: (total := np.concatenate([[0], np.cumsum(x)]))[at[1:]] - total[at[:-1]]
+        n = np.diff(found.first) + 1
+        known = sums(number[place] > 0, found.first) + (number[0] > 0)
+        base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
         gram, begin = grams(found, depth)
-        different, _ = np.unique(gram, return_counts=True)
+        del found, place
+        different, _ = counted_keys(gram.copy())
         chance = answered(replies.filter(pc.invert(about_words)), near(different, low, parts), np.float32)[:, 0]
         find, value = finder(different), np.empty(len(gram), np.float32)
         for a in range(0, len(gram), SLICE_BYTES):
             value[a : a + SLICE_BYTES] = chance[find(gram[a : a + SLICE_BYTES])]
-        n = np.diff(found.first) + 1
-        known = sums(number[place] > 0, found.first) + (number[0] > 0)
-        base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
         return pa.table([rows.column("doc"), pa.array(own), pa.array(n), pa.array(known), pa.array(base), pa.array(np.add.reduceat(value, begin[:-1], dtype=float)), pa.array(np.diff(begin))], names)
 
     counted = shards.applyInArrow(count, "bucket int, shard int, code binary, number binary").groupBy("bucket").applyInArrow(merge, f"{ANSWER}, tokens long, different long")
