@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.llm.context_tree import START, depths, estimated, grouped, log10, suffix
-from fundscope.llm.text import SLICE_BYTES, Words, mix, unused, words
+from fundscope.llm.text import BATCH_BYTES, SLICE_BYTES, Words, mix, unused, words
 
 #: Bytes of context; a gram of at most 7 is one number.
 DEPTH = 7
 #: Contexts from so many bytes on are in the bucket of their nearest so many.
 LOWS = (0, 2, 4)
 #: Texts are held in shards of about this many bytes. Larger ones ask less, as grams repeat, but need more memory.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 #: The end of a text, as a byte and as a word.
 END_BYTE, END_WORD = 10, np.uint64(0)
 
@@ -244,7 +244,9 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
         gram, begin = grams(found, depth)
         del found, place
-        different, _ = counted_keys(gram.copy())
+        pieces = [counted_keys(gram[a : a + BATCH_BYTES].copy())[0] for a in range(0, len(gram), BATCH_BYTES)]
+        different, _ = counted_keys(np.concatenate(pieces))
+        del pieces
         chance = answered(replies.filter(pc.invert(about_words)), near(different, low, parts), np.float32)[:, 0]
         find, value = finder(different), np.empty(len(gram), np.float32)
         for a in range(0, len(gram), SLICE_BYTES):
