@@ -78,10 +78,13 @@ def train(samples: DataFrame) -> list[float]:
     return [math.log(x / y) for x, y in zip(random, ordinary)]
 
 
-def _chances(counts: list[list[int]], weight: float = 5.0) -> list[float]:
-    """Chance of each step; where few were seen, the characters' own frequency decides."""
+def _chances(counts: list[list[int]], weight: float = 5.0, even: float = 0.1) -> list[float]:
+    """Chance of each step; where few were seen, the characters' own frequency decides.
+
+    A part of all steps is spread evenly, so that no single rare pair makes a string look random.
+    """
     seen = [sum(column) + 0.5 for column in zip(*counts)]
-    return [(n + weight * one / sum(seen)) / (sum(row) + weight) for row in counts for n, one in zip(row, seen)]
+    return [(1 - even) * (n + weight * one / sum(seen)) / (sum(row) + weight) + even / len(row) for row in counts for n, one in zip(row, seen)]
 
 
 def log_ratio(value: Column, model: list[float]) -> Column:
@@ -101,18 +104,33 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", least:
     return found.withColumn(out, F.array_sort(F.concat(fixed, more))).drop(fixed)
 
 
-def labelled_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_docs: int = 500, max_words: int = 20_000) -> DataFrame:
-    """Samples to train on: words of at most max_docs texts as ordinary strings, and digests of the same words as random ones."""
+def _ordinary(words: Column) -> Column:
+    """Strings that people write, made of a few words: names in all cases, paths, dates, numbers and rulers."""
+    low, capital = F.transform(words, F.lower), F.transform(words, F.initcap)
+    number = F.abs(F.xxhash64(words))
+    digits = lambda low, high: F.lpad((F.pmod(number, F.lit(high - low)) + low).cast("string"), len(str(high - 1)), "0")
+    date = lambda mark: F.concat_ws(mark, digits(1980, 2040), digits(1, 13), digits(1, 29))
+    ruler = F.substring(F.lit("=-_+/0123456789xX"), F.pmod(number, F.lit(17)).cast("int") + 1, F.lit(1))
+    return F.array(
+        F.array_join(low, ""), F.array_join(capital, ""), F.concat(F.get(low, F.lit(0)), F.array_join(F.slice(capital, 2, 9), "")),
+        F.array_join(low, "_"), F.upper(F.array_join(low, "_")), F.array_join(low, "-"), F.array_join(words, "/"),
+        F.concat(F.lit("/"), F.get(low, F.lit(0)), F.lit("/"), date("/"), F.lit("/"), F.array_join(F.slice(low, 2, 9), "-")),
+        F.concat_ws("-", F.get(low, F.lit(0)), date("-"), digits(1, 1000)), F.concat(date(""), F.lit("000"), digits(1, 100_000)), F.repeat(ruler, F.lit(24)),
+        F.concat(F.array_join(F.slice(capital, 1, 2), ""), digits(0, 100), F.array_join(F.slice(capital, 3, 2), "")), F.substring(F.lit(STATES), F.pmod(number, F.lit(40)).cast("int") + 1, F.lit(24)))
+
+
+def labelled_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_docs: int = 500, max_names: int = 5_000) -> DataFrame:
+    """Samples to train on, from at most max_docs texts: max_names times the ordinary strings that four words in a row make, and digests of the same words as random ones."""
     chosen = docs.select(F.col(doc_id).alias("id")).where("id is not null").orderBy(F.xxhash64("id"), "id").limit(max_docs)
-    words = (docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("id"), "left_semi")
-             .select(F.explode(F.regexp_extract_all(F.col(text), F.lit("[A-Za-z_-]{4,}"), F.lit(0))).alias("value"))
-             .distinct().orderBy(F.xxhash64("value"), "value").limit(max_words))
-    digest = F.sha2("value", 256)
-    return words.select(F.explode(F.array(
-        F.struct("value", F.lit(False).alias("is_random")),
-        F.struct(F.base64(F.unhex(digest)).alias("value"), F.lit(True).alias("is_random")),
-        F.struct(F.substring(digest, 1, 40).alias("value"), F.lit(True).alias("is_random")),
-    )).alias("x")).select("x.*")
+    found = F.regexp_extract_all(F.col(text), F.lit("[A-Za-z]{2,}"), F.lit(0))
+    names = (docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("id"), "left_semi").select(found.alias("found")).where(F.size("found") >= 4)
+             .select(F.explode(F.transform(F.sequence(F.lit(1), F.size("found") - 3, F.lit(4)), lambda i: F.slice("found", i, 4))).alias("words"))
+             .distinct().orderBy(F.xxhash64("words"), "words").limit(max_names))
+    digest = F.sha2(F.array_join("words", " "), 512)
+    key = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    random = F.array(key, F.translate(key, "+/", "-_"), F.regexp_replace(key, "[+/]", ""), F.substring(digest, 1, 40), F.upper(F.substring(digest, 41, 40)))
+    label = lambda values, is_random: F.transform(values, lambda x: F.struct(x.alias("value"), F.lit(is_random).alias("is_random")))
+    return names.select(F.explode(F.concat(label(_ordinary(F.col("words")), False), label(random, True))).alias("x")).select("x.*")
 
 
 def joined(found: Column) -> Column:
