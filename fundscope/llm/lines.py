@@ -4,9 +4,9 @@ A line's key is the line without white space at its ends and with A-Z in lower c
 A key of enough characters that is found in enough documents keeps its lines in one
 document only, the one with the largest id. Documents are taken in batches from the
 largest ids down: each batch anti-joins the runs, which hold the keys kept so far,
-then adds its own keys as a new sorted run. When a level has enough runs they are
-merged into one run of the next level, so a batch meets few runs however many came
-before it.
+then adds its own keys as a new sorted run. Before a batch is joined, levels with enough
+runs are merged into one run of the next level, so a batch meets few runs however many
+came before it. Runs are tables in buckets by key, which a join reads without a shuffle.
 
 A null or empty text is one empty line. A row without an id keeps all its lines and
 doesn't count as a document; rows that repeat an id are one document. Line ends stay as they are but
@@ -16,6 +16,7 @@ for the dropped lines, which go with their line feed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,33 +41,49 @@ def key_of(line: bytes, min_chars: int) -> bytes | None:
 
 
 class KeyRuns:
-    """Distinct keys in sorted runs; fan_out runs of a level become one of the next."""
+    """Rows with distinct keys in sorted runs; fan_out runs of a level become one of the next."""
 
     def __init__(self, spark: SparkSession, folder: str, fan_out: int = 4):
         self.spark, self.folder, self.fan_out = spark, folder, fan_out
-        self.levels: list[list[str]] = []
+        self.name = f"key_run_{uuid.uuid4().hex}"
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[int]] = []
         self.written = 0
 
-    def _write(self, keys: DataFrame, level: int) -> None:
-        path = f"{self.folder}/run-{self.written}"
-        self.written += 1
-        keys.select("key").repartition("key").sortWithinPartitions("key").write.parquet(path)
+    def _write(self, rows: DataFrame, level: int) -> None:
+        self.schema = rows.schema
+        (rows.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
+         .option("path", f"{self.folder}/run-{self.written}").saveAsTable(f"{self.name}_{self.written}"))
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(path)
-        if len(self.levels[level]) >= self.fan_out:
-            runs, self.levels[level] = self.levels[level], []
-            self._write(self.spark.read.parquet(*runs), level + 1)
+        self.levels[level].append(self.written)
+        self.written += 1
+
+    def _merge(self) -> None:
+        for level, runs in enumerate(self.levels):
+            if len(runs) >= self.fan_out:
+                self.levels[level] = []
+                self._write(self._rows(runs), level + 1)
+
+    def _rows(self, runs: list[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/run-{run}" for run in runs))
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """Rows of the batch whose key is in no run."""
-        for path in (path for level in self.levels for path in level):
-            batch = batch.join(self.spark.read.parquet(path).hint("merge"), "key", "left_anti")
+        self._merge()
+        for run in (run for level in self.levels for run in level):
+            batch = batch.join(self.spark.table(f"{self.name}_{run}").select("key").hint("merge"), "key", "left_anti")
         return batch
 
-    def add(self, keys: DataFrame) -> None:
-        """Add keys that no run holds yet, as a run of the lowest level."""
-        self._write(keys, 0)
+    def add(self, rows: DataFrame) -> None:
+        """Add rows whose keys no run holds yet, as a run of the lowest level."""
+        self._write(rows, 0)
+
+    def close(self) -> DataFrame:
+        """All rows of the runs, whose tables leave the catalog; their files stay."""
+        for run in range(self.written):
+            self.spark.sql(f"DROP TABLE {self.name}_{run}")
+        return self._rows([run for level in self.levels for run in level])
 
 
 def _found(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
@@ -85,8 +102,11 @@ def _found(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame
     return docs.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(run, T.StructType([T.StructField("doc", kind), T.StructField("key", T.BinaryType())]))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
-    """Rows (doc, key) of the lines to drop: each shared key but in its largest document."""
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5, batch_rows: int = 10_000) -> DataFrame:
+    """Rows (doc, key) of the lines to drop: each shared key but in its largest document.
+
+    Up to batch_rows shared lines are one batch; there is one more each time that they double.
+    """
     spark = docs.sparkSession
     work = new_work_dir(spark, "lines")
     _found(docs, doc_id, text, min_chars).write.parquet(f"{work}/found")
@@ -98,24 +118,23 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     others = found.join(common, "key", "left_anti").join(counts, "key", "left_semi")
     found.join(common, "key", "left_semi").unionByName(others).write.parquet(f"{work}/shared")
     found = spark.read.parquet(f"{work}/shared")
-    edges = found.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01)
+    batches = 1 + (found.count() // batch_rows).bit_length()
+    edges = found.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
+    batch = sum((F.when(F.col("doc") <= edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    # Written before the joins: else Spark joins every line of a common key, not one a batch.
+    found.groupBy(batch.alias("batch"), "key").agg(F.max("doc").alias("doc")).write.partitionBy("batch").parquet(f"{work}/last")
+    last = spark.read.schema(T.StructType([*found.select("key", "doc").schema, T.StructField("batch", T.IntegerType())])).parquet(f"{work}/last")
     runs = KeyRuns(spark, f"{work}/runs")
-    for top, low in zip([None, *reversed(edges)], [*reversed(edges), None]):
-        batch = found
-        batch = batch if top is None else batch.where(F.col("doc") <= top)
-        batch = batch if low is None else batch.where(F.col("doc") > low)
-        last = runs.unseen(batch.groupBy("key").agg(F.max("doc").alias("doc")))
-        path = f"{work}/kept-{runs.written}"
-        last.write.parquet(path)
-        runs.add(spark.read.parquet(path))
-    kept = spark.read.parquet(f"{work}/kept-*")
+    for k in range(batches):
+        runs.add(runs.unseen(last.where(F.col("batch") == k).select("key", "doc")))
+    kept = runs.close()
     return found.join(kept, ["key", "doc"], "left_anti").select("doc", "key")
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5, batch_rows: int = 10_000) -> DataFrame:
     """The rows without their repeated lines, with two more columns: n_lines before, and n_dropped."""
     doc, keys, lines, dropped = (unused(docs, x) for x in ("drop_doc", "drop_keys", "n_lines", "n_dropped"))
-    drops = repeated_lines(docs, doc_id, text, min_chars, min_docs).groupBy(F.col("doc").alias(doc)).agg(F.collect_set("key").alias(keys))
+    drops = repeated_lines(docs, doc_id, text, min_chars, min_docs, batch_rows).groupBy(F.col("doc").alias(doc)).agg(F.collect_set("key").alias(keys))
     joined = docs.join(drops.hint("merge"), F.col(doc_id) == F.col(doc), "left").drop(doc)
     own_names = docs.columns
     names = [*own_names, lines, dropped]

@@ -56,6 +56,51 @@ def test_markov_models_tell_random_strings(spark):
     assert [s["value"] for s in rows[0]["spans"]] == [secret] and rows[1]["spans"] == []
 
 
+def test_patterns_equal_plain_search(spark):
+    # Every credential here is made up for the test.
+    rng = random.Random(4)
+    parts = ["token=", "api_key : '", "PASSWD\"=", "secret", "AKIA", "AKIAAKIA", " ", "\n", "é\U0001f600", "=", ":", "x.y-z_", "0123456789abcdef", "ABCDEF123456", "deadbeef"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(300)] + ["token=abcdefgh " * 3000, None, ""]
+
+    def plain(text):
+        out = [(m.start(), 0, m.end()) for m in re.finditer(secrets.ASSIGN, text or "") if len(m[2]) >= 8]
+        out += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
+        out += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
+        return sorted(out)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = docs.select("id", secrets.pattern_spans(F.coalesce("text", F.lit(""))).alias("spans")).collect()
+    assert {r["id"]: [(s["start"], s["kind"], s["end"]) for s in r["spans"]] for r in found} == {i: plain(t) for i, t in enumerate(texts)}
+
+
+def test_names_and_paths_are_no_secrets(spark, sf):
+    model = secrets.train(secrets.labelled_strings(spark.read.parquet(f"{sf}/documents.parquet")))
+    ordinary = """/wp-content/uploads/2014/05/photo org/apache/spark/sql/functions getUserAccountSettingsById MAX_CONNECTION_RETRY_COUNT
+        AbstractSingletonProxyFactoryBean the-quick-brown-fox-jumps-over 20240131-235959-backup-file abcdefghijklmnopqrstuvwxyz""".split() + ["=" * 24, "0" * 24]
+    rng = random.Random(5)
+    keys = ["".join(rng.choice(secrets.STATES[:62]) for _ in range(32)) for _ in range(400)]  # made up for the test
+    docs = spark.createDataFrame([(x, x in ordinary) for x in ordinary + keys], "text string, is_ordinary boolean")
+    found = [(r["is_ordinary"], bool(r["spans"])) for r in secrets.find_secrets(docs, model).collect()]
+    assert (True, True) not in found and found.count((False, True)) >= 0.95 * len(keys)
+
+
+def test_repeated_lines_equal_plain_search(spark, monkeypatch):
+    rng = random.Random(6)
+    pool = [f"{'Shared' if k % 2 else 'shared'} line number {k // 2} with é, long enough" for k in range(60)] + ["", "short", " \t"]
+    docs = [(i, "\n".join(rng.choice(pool) + rng.choice(["", " ", "\r"]) for _ in range(rng.randint(0, 12)))) for i in range(150)]
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\r\x0b\x0c"))
+    holders = {}
+    for i, text in docs:
+        for line in text.split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    stays = lambda i, line: len(key(line)) < 40 or len(holders[key(line)]) < 5 or i == max(holders[key(line)])
+    merged, write = [], lines.KeyRuns._write
+    monkeypatch.setattr(lines.KeyRuns, "_write", lambda runs, rows, level: (merged.append(level), write(runs, rows, level))[1])
+    found = by_id(lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), batch_rows=20))
+    assert {i: r["text"] for i, r in found.items()} == {i: "\n".join(x for x in text.split("\n") if stays(i, x)) for i, text in docs}
+    assert 0 in merged[merged.index(1):]  # a batch came after a merged run
+
+
 def test_repeated_lines(spark, odd_docs, no_docs):
     shared = "this line stands in many documents, more or less"
     rows = [(i, f"{shared.upper() if i % 2 else shared}  \nown {i}\n{shared}") for i in range(7)] + [(90, None), (91, "")]
