@@ -28,6 +28,8 @@ DEPTH = 7
 LOWS = (0, 2, 4)
 #: Texts are held in shards of about this many bytes. Larger ones ask less, as grams repeat, but need more memory.
 SHARD_BYTES = 12 << 20
+#: Log-probabilities of bytes travel as whole multiples of one in so many: likely bytes, which are most, then have small numbers.
+STEPS = 1 << 17
 #: The end of a text, as a byte and as a word.
 END_BYTE, END_WORD = 10, np.uint64(0)
 
@@ -93,11 +95,6 @@ def finder(distinct: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return find
 
 
-def rounded(x: np.ndarray) -> np.ndarray:
-    """The numbers to 17 binary digits, which compress better than all 24."""
-    return ((x.astype(np.float32).view(np.uint32) + np.uint32(64)) & np.uint32(0xFFFFFF80)).view(np.float32)
-
-
 def squeezed(x: np.ndarray) -> bytes:
     """The numbers' bytes, first all first ones, compressed."""
     plain = x.reshape(-1).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
@@ -149,13 +146,14 @@ def byte_scores(questions: DataFrame, depth: int, parts: int) -> DataFrame:
 
     Contexts are spread over buckets by their nearest bytes, so that all longer ones are in
     the same bucket. The buckets of long contexts ask those of shorter ones in turn, whose
-    last has at most 65536 grams.
+    last has at most 65536 grams. Grams travel with their bytes reversed and in that order:
+    those of a bucket then share their first bytes with their neighbours and compress well.
     """
     lows = [k for k in LOWS if k <= depth]
     highs = [*(k - 1 for k in lows[1:]), depth]
 
     def found(rows: pa.Table, low: int, high: int) -> tuple:
-        gram = spread(rows, "gram", np.uint64)
+        gram = spread(rows, "gram", np.uint64).byteswap()
         order, first, place = grouped(gram)
         number = np.add.reduceat(spread(rows, "seen", np.int64)[order], first)
         below = spread(rows, "below", np.float64).reshape(-1, 8) if high < depth else None
@@ -167,14 +165,14 @@ def byte_scores(questions: DataFrame, depth: int, parts: int) -> DataFrame:
     def up(k: int) -> Callable[[pa.Table], pa.Table]:
         def ask(rows: pa.Table) -> pa.Table:
             gram, number, below = found(rows, lows[k], highs[k])[3]
-            return question(rows.column("bucket")[0].as_py(), near(gram, lows[k - 1], parts), {"gram": gram, "seen": number, "below": below.T})
+            return question(rows.column("bucket")[0].as_py(), near(gram, lows[k - 1], parts), {"gram": gram.byteswap(), "seen": number, "below": below.T})
         return ask
 
     def down(k: int) -> Callable[..., pa.Table]:
         def answer(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
             gram, place, nodes, above = found(rows, lows[k], highs[k])
             state = estimated(nodes, answered(replies, near(above[0], lows[k - 1], parts), np.float64, 24).T if k else START)
-            value = rounded(log10(gram, state)) if highs[k] == depth else state.T
+            value = np.rint(log10(gram, state) * -STEPS).astype(np.int32) if highs[k] == depth else state.T
             return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "answer": replied(rows, "gram", value[place])})
         return answer
 
@@ -216,6 +214,7 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
 
     def ask(rows: pa.Table) -> pa.Table:
         gram, begin = grams(words(rows.column("text"), lower=True), depth)
+        gram.byteswap(inplace=True)
         own = np.repeat(rows.column("learns").to_numpy(), np.diff(begin))
         learned, others = gram[own], gram[~own]
         del gram, own
@@ -223,7 +222,7 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         different, _ = counted_keys(np.concatenate([learned, counted_keys(others)[0]]))
         seen = np.zeros(len(different), np.int64)
         seen[np.searchsorted(different, learned)] = number
-        return question(rows.column("shard")[0].as_py(), near(different, low, parts), {"gram": different, "seen": seen, "below": np.empty((len(different), 0))})
+        return question(rows.column("shard")[0].as_py(), near(different.byteswap(), low, parts), {"gram": different, "seen": seen, "below": np.empty((len(different), 0))})
 
     def merge(rows: pa.Table) -> pa.Table:
         order, first, place = grouped(spread(rows, "code", np.uint64))
@@ -243,11 +242,12 @@ def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "
         known = sums(number[place] > 0, found.first) + (number[0] > 0)
         base = sums(np.log10(number[place] + 1), found.first) + np.log10(number[0] + 1)
         gram, begin = grams(found, depth)
+        gram.byteswap(inplace=True)
         del found, place
         pieces = [counted_keys(gram[a : a + BATCH_BYTES].copy())[0] for a in range(0, len(gram), BATCH_BYTES)]
         different, _ = counted_keys(np.concatenate(pieces))
         del pieces
-        chance = answered(replies.filter(pc.invert(about_words)), near(different, low, parts), np.float32)[:, 0]
+        chance = answered(replies.filter(pc.invert(about_words)), near(different.byteswap(), low, parts), np.int32)[:, 0] * np.float32(-1 / STEPS)
         find, value = finder(different), np.empty(len(gram), np.float32)
         for a in range(0, len(gram), SLICE_BYTES):
             value[a : a + SLICE_BYTES] = chance[find(gram[a : a + SLICE_BYTES])]
