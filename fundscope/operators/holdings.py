@@ -8,6 +8,8 @@ and no unit, date or stock is gathered into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -89,11 +91,16 @@ def holder_counts(current: DataFrame) -> DataFrame:
 
 
 def holder_counts_monthly_approx(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct funds per stock and month (HyperLogLog++), exact row counts."""
+    """Approximate distinct funds per stock and month (HyperLogLog sketches), exact row counts.
+
+    A sketch holds the few funds of a usual stock as they are, and takes its full size only
+    for stocks that thousands of funds hold.
+    """
+    size = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
     longs = current.where((F.col("mv") > 0) & ~F.isnan("mv"))
     return (longs.withColumn("month", F.trunc("date", "month").cast("date"))
             .groupBy("month", "stk_code").agg(
-                F.approx_count_distinct("unit_id", rsd).cast("bigint").alias("n_units_approx"),
+                F.hll_sketch_estimate(F.hll_sketch_agg("unit_id", size)).alias("n_units_approx"),
                 F.count(F.lit(1)).alias("n_rows")))
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fundscope.operators import holdings as hold
 from fundscope.plans import holdings, market
 
 from .compare import duck
@@ -45,3 +46,9 @@ def test_bounds_are_rank_close_to_exact_medians(spark, data_root, folder):
         hi = (x <= r["median"]).sum()
         assert lo - tol <= true_rank <= hi + tol
         assert r.lower == pytest.approx(r["median"] - 3 * 1.4826 * r.mad)
+
+
+def test_hundreds_of_holders_are_counted_exactly(spark):
+    held = spark.range(40_000).selectExpr("id % 1000 as unit_id", "date '2023-05-02' as date", "cast(id div 1000 as string) as stk_code", "1D as mv")
+    found = hold.holder_counts_monthly_approx(held).collect()
+    assert len(found) == 40 and {(r.n_units_approx, r.n_rows) for r in found} == {(1000, 1000)}
