@@ -12,6 +12,9 @@ from ..session import new_work_dir, small
 from ..sources.keyed_table import KeyedTable
 from ..sources.tables import as_date, between, load
 
+#: Rows in a partition of a large table, about.
+PART_ROWS = 200_000
+
 
 def holding_span(spark: SparkSession, base: str, begin=None, end=None):
     """Resolve a job's date range; open ends default to the first and last holding dates."""
@@ -24,13 +27,21 @@ def holding_span(spark: SparkSession, base: str, begin=None, end=None):
     return begin, end
 
 
+def parts_of(spark: SparkSession, base: str, *tables: str) -> int:
+    """Number of partitions that hold about PART_ROWS rows of the tables each, so that no task grows with them."""
+    return max(1, -(-sum(load(spark, base, t).count() for t in tables) // PART_ROWS))
+
+
 def current_holdings(spark: SparkSession, base: str, begin=None, end=None, units: DataFrame | None = None,
                      cutoff=None) -> DataFrame:
-    """Latest version of every holding dated in ``[begin, end]`` (filter pushed to the scan)."""
+    """Latest version of every holding dated in ``[begin, end]`` (filter pushed to the scan).
+
+    The rows of a unit and day are in one partition; there are at most as many as listed securities.
+    """
     h = between(load(spark, base, "unit_holdings"), begin, end)
     if units is not None:
         h = h.join(small(units.select("unit_id").distinct()), "unit_id", "left_semi")
-    return hold.latest_versions(h, cutoff=cutoff)
+    return hold.latest_versions(h.repartition(parts_of(spark, base, "unit_holdings"), "unit_id", "date"), cutoff=cutoff)
 
 
 def intervals(spark: SparkSession, base: str) -> DataFrame:
