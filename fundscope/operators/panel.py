@@ -52,7 +52,7 @@ def panel_dates(*frames: DataFrame) -> DataFrame:
 
 def forward_fill(obs: DataFrame, dates: DataFrame, values: list[str], end: dt.date,
                  start_on: Column | None = None, source_flag: str | None = None,
-                 n_dates: int | None = None) -> DataFrame:
+                 n_dates: int | None = None, parts: int | None = None) -> DataFrame:
     """Fill ``values`` of ``obs`` (one row per date and stock) forward over panel dates.
 
     Each stock's rows run from its first observation (or first row meeting
@@ -60,7 +60,8 @@ def forward_fill(obs: DataFrame, dates: DataFrame, values: list[str], end: dt.da
     non-null one dated on or before the row's date. ``source_flag`` names an extra
     boolean column that is true where the first value column was carried forward.
     ``n_dates`` bounds the number of panel dates (the days of the range), which
-    proves the date set small enough to broadcast.
+    proves the date set small enough to broadcast. ``parts`` is the number of partitions
+    that the stocks are dealt over, by default the session's.
     """
     starts = obs if start_on is None else obs.where(start_on)
     first = starts.groupBy("stk_code").agg(F.min("date").alias("_first"))
@@ -72,6 +73,8 @@ def forward_fill(obs: DataFrame, dates: DataFrame, values: list[str], end: dt.da
                             F.lit(1).alias("_g"))
     obs_rows = obs.select("stk_code", "date", *values, F.lit(0).alias("_g"))
     both = obs_rows.unionByName(grid_rows)
+    if parts:
+        both = both.repartition(parts, "stk_code")
     w = Window.partitionBy("stk_code").orderBy("date", "_g").rowsBetween(Window.unboundedPreceding,
                                                                         Window.currentRow)
     cols = [F.last(v, ignorenulls=True).over(w).alias(v) for v in values]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import finite, not_nan
 from ..operators import industry as ind
-from ..operators.asof import last_known
-from ..session import small
+from ..operators.panel import forward_fill
+from ..session import scalar, small
+from ..sources.tables import between, load
 from . import common
 from .holdings import HOLDINGS_CURRENT_UPSERT_SQL
 from .industry import MEMBERSHIP_INTERVALS_SQL
@@ -17,24 +20,40 @@ INDEX_FUND = 10000000
 UNCLASSIFIED = "unclassified"
 
 
-def held_until_next(spark: SparkSession, base: str, begin=None, end=None, units=None) -> DataFrame:
-    """Positions of each unit's trading days but the last, as prev_date, with the unit's next such day as date."""
+def next_days(spark: SparkSession, base: str, begin=None, end=None, units=None) -> DataFrame:
+    """Each unit's trading days but the last, as prev_date, with its next such day as date."""
     days = small(common.open_days(spark, base, "SSE", begin, end))
-    held = common.current_holdings(spark, base, begin, end, units).join(days, "date", "left_semi")
-    held = held.select("unit_id", F.col("date").alias("prev_date"), "stk_code", not_nan("weight").alias("weight"))
-    own = held.select("unit_id", "prev_date").distinct()
-    own = own.withColumn("date", F.lead("prev_date").over(Window.partitionBy("unit_id").orderBy("prev_date")))
-    return held.where("weight is not null").join(own.where("date is not null"), ["unit_id", "prev_date"])
+    own = between(load(spark, base, "unit_holdings", ["unit_id", "date"]), begin, end)
+    if units is not None:
+        own = own.join(small(units.select("unit_id").distinct()), "unit_id", "left_semi")
+    own = own.distinct().join(days, "date", "left_semi").select("unit_id", F.col("date").alias("prev_date"))
+    return own.withColumn("date", F.lead("prev_date").over(Window.partitionBy("unit_id").orderBy("prev_date"))).where("date is not null")
+
 
+def weights(current: DataFrame) -> DataFrame:
+    return current.select("unit_id", F.col("date").alias("prev_date"), "stk_code", not_nan("weight").alias("weight")).where("weight is not null")
 
-def with_return(spark: SparkSession, base: str, positions: DataFrame) -> DataFrame:
-    """Add ret, the price change from prev_date to date; positions without a price on prev_date, or one of 0, go."""
+
+def price_changes(spark: SparkSession, base: str, pairs: DataFrame) -> DataFrame:
+    """ret, each stock's price change over each of the distinct (prev_date, date) pairs; none from a missing price or one of 0."""
     quotes = [common.market_rows(spark, base, t, {"price": "adj_close"}, dedupe=False) for t in ("quote_a", "quote_hk")]
-    both = positions.select("stk_code", "date").unionByName(positions.select("stk_code", F.col("prev_date").alias("date")))
-    prices = last_known(quotes[0].unionByName(quotes[1]), both, ["stk_code"], ["price"]).where("price is not null")
+    quotes = quotes[0].unionByName(quotes[1])
+    days = pairs.select("date").union(pairs.select("prev_date")).distinct()
+    last = scalar(days, F.max("date"))
+    prices = forward_fill(quotes, days, ["price"], last or dt.date.min, start_on=F.col("price").isNotNull(),
+                          parts=common.parts_of(spark, base, "quote_a", "quote_hk"))
     first = prices.where("price != 0").select("stk_code", F.col("date").alias("prev_date"), F.col("price").alias("first"))
-    return (positions.join(first, ["stk_code", "prev_date"]).join(prices, ["stk_code", "date"])
-            .withColumn("ret", F.col("price") / F.col("first") - 1).drop("price", "first"))
+    return (first.join(small(pairs), "prev_date").join(prices, ["stk_code", "date"])
+            .select("stk_code", "prev_date", "date", (F.col("price") / F.col("first") - 1).alias("ret")))
+
+
+def with_return(spark: SparkSession, base: str, positions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ret, the price change from prev_date to date; positions without a price on prev_date, or one of 0, go.
+
+    The change is worked out once for a stock, not for each unit that holds it. ``pairs`` has the positions' (prev_date, date) pairs.
+    """
+    key = ["stk_code", "prev_date", "date"]
+    return positions.repartition(common.parts_of(spark, base, "unit_holdings"), *key).join(price_changes(spark, base, pairs), key)
 
 
 def with_industry(spark: SparkSession, base: str, positions: DataFrame) -> DataFrame:
@@ -47,7 +66,9 @@ def with_industry(spark: SparkSession, base: str, positions: DataFrame) -> DataF
 
 
 def return_frame(spark: SparkSession, base: str, begin=None, end=None, units=None) -> DataFrame:
-    earned = with_industry(spark, base, with_return(spark, base, held_until_next(spark, base, begin, end, units)))
+    days = next_days(spark, base, begin, end, units)
+    held = weights(common.current_holdings(spark, base, begin, end, units)).join(days, ["unit_id", "prev_date"])
+    earned = with_industry(spark, base, with_return(spark, base, held, days.select("prev_date", "date").distinct()))
     return (earned.groupBy("date", "unit_id", "ind_name", "prev_date")
             .agg(F.sum("weight").alias("start_weight"), F.sum(F.col("weight") * F.col("ret")).alias("contribution"))
             .select("date", "unit_id", "ind_name", "prev_date", "start_weight", "contribution"))
@@ -58,26 +79,31 @@ def active_frame(spark: SparkSession, base: str, benchmark: int = INDEX_FUND) ->
 
     Both portfolios are rescaled to 100%. The benchmark's positions of a day are held as long as the unit's own.
     """
-    held = held_until_next(spark, base).where(finite("weight").isNotNull() & (F.col("weight") > 0))
-    own, span = held.where(F.col("unit_id") != benchmark), ["date", "prev_date"]
+    span, days = ["date", "prev_date"], next_days(spark, base).where(F.col("unit_id") != benchmark)
+    held = weights(common.current_holdings(spark, base)).where(finite("weight").isNotNull() & (F.col("weight") > 0))
     # the same (day, next day) pairs serve all units; there are few more of them than trading days
-    pairs = own.select(*span).distinct()
-    index = common.current_holdings(spark, base, units=spark.createDataFrame([(benchmark,)], "unit_id bigint"))
-    index = index.select("unit_id", F.col("date").alias("prev_date"), "stk_code", finite("weight").alias("weight")).where("weight > 0")
-    both = own.unionByName(index.join(pairs, "prev_date"))
-    earned = with_industry(spark, base, with_return(spark, base, both))
+    pairs = days.select(*span).distinct()
+    index = pairs.select(F.lit(benchmark).cast("bigint").alias("unit_id"), "prev_date", "date")
+    both = held.join(days.unionByName(index), ["unit_id", "prev_date"])
+    earned = with_industry(spark, base, with_return(spark, base, both, pairs))
+    # all rows of a portfolio meet once, so that its sums and its list of industries need no further exchange
+    earned = earned.select(*span, "unit_id", "ind_name", "weight", "ret").repartition(common.parts_of(spark, base, "unit_holdings"), *span, "unit_id")
     sums = earned.groupBy(*span, "unit_id", "ind_name").agg(F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("ret")).alias("c"))
-    total = F.sum("w").over(Window.partitionBy(*span, "unit_id"))
-    shares = sums.select(*span, "unit_id", "ind_name", (F.col("w") / total).alias("w"), (F.col("c") / total).alias("c"))
-    funds, index = shares.where(F.col("unit_id") != benchmark), shares.where(F.col("unit_id") == benchmark).drop("unit_id")
-    zero, none = F.lit(0.0), F.lit(None).cast("double")
-    seen = index.select(*span).distinct()
-    mine = funds.join(seen, span, "left_semi").select(*span, "unit_id", "ind_name", F.col("w").alias("W"), F.col("c").alias("C"), zero.alias("v"), zero.alias("b"))
-    other = funds.select(*span, "unit_id").distinct().join(index, span).select(
-        *span, "unit_id", "ind_name", zero.alias("W"), zero.alias("C"), F.col("w").alias("v"), F.col("c").alias("b"))
-    rows = mine.unionByName(other).groupBy(*span, "unit_id", "ind_name").agg(*[F.sum(c).alias(c) for c in ("W", "C", "v", "b")])
-    whole = F.sum("b").over(Window.partitionBy(*span, "unit_id"))
-    rows = rows.withColumn("whole", whole).withColumn("rate", F.coalesce(F.when(F.col("v") != 0, F.col("b") / F.col("v")).otherwise(none), "whole"))
+    held = sums.groupBy(*span, "unit_id").agg(F.sum("w").alias("total"), F.map_from_entries(F.collect_list(F.struct("ind_name", F.struct("w", "c")))).alias("held"))
+    share = lambda m, total: F.transform_values(m, lambda _, x: F.struct((x["w"] / total).alias("w"), (x["c"] / total).alias("c")))
+    held = held.select(*span, "unit_id", share(F.col("held"), F.col("total")).alias("held"))
+    whole = F.aggregate(F.map_values("held"), F.lit(0.0), lambda s, x: s + x["c"])
+    index = held.where(F.col("unit_id") == benchmark).select(*span, F.col("held").alias("index"), whole.alias("whole"))
+
+    def compared(name):
+        own, other = F.col("held")[name], F.col("index")[name]
+        values = {"W": own["w"], "C": own["c"], "v": other["w"], "b": other["c"]}
+        return F.struct(name.alias("ind_name"), *[F.coalesce(x, F.lit(0.0)).alias(k) for k, x in values.items()])
+
+    both = held.where(F.col("unit_id") != benchmark).join(small(index, known_rows=pairs.count()), span)
+    names = F.array_union(F.map_keys("held"), F.map_keys("index"))
+    rows = both.select(*span, "unit_id", "whole", F.explode(F.transform(names, compared)).alias("x")).select(*span, "unit_id", "whole", "x.*")
+    rows = rows.withColumn("rate", F.when(F.col("v") != 0, F.col("b") / F.col("v")).otherwise(F.col("whole")))
     return rows.select("date", "unit_id", "ind_name", "prev_date", F.col("W").alias("fund_weight"), F.col("v").alias("bench_weight"),
                        F.round((F.col("W") - F.col("v")) * (F.col("rate") - F.col("whole")), 9).alias("allocation"),
                        F.round(F.col("C") - F.col("W") * F.col("rate"), 9).alias("selection"))
