@@ -44,6 +44,13 @@ def current_holdings(spark: SparkSession, base: str, begin=None, end=None, units
     return hold.latest_versions(h.repartition(parts_of(spark, base, "unit_holdings"), "unit_id", "date"), cutoff=cutoff)
 
 
+def stored_holdings(spark: SparkSession, base: str, begin=None, end=None, units: DataFrame | None = None) -> DataFrame:
+    """Current holdings with what fund jobs use, worked out once and written down for several jobs."""
+    path = new_work_dir(spark, "holdings")
+    current_holdings(spark, base, begin, end, units).select("unit_id", "date", "stk_code", "mv", "weight").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def intervals(spark: SparkSession, base: str) -> DataFrame:
     """Membership validity intervals, marked for broadcast when the membership table is small
     (the intervals have at most as many rows)."""

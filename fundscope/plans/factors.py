@@ -38,7 +38,8 @@ TABLES = {"basic": "unit_factor_basic", "tech": "unit_factor_tech", "value": "un
 def _exposure(current: DataFrame, panel: DataFrame, factors: list[str], begin, end) -> DataFrame:
     """Exposures from a panel that may hold a stock's factors of a date in several rows."""
     longs = common.positions_for_factors(current)
-    panel = between(panel, begin, end).groupBy("date", "stk_code").agg(*[F.max(finite(f)).alias(f) for f in factors])
+    # clipping needs a day's rows together, so bring them together once
+    panel = between(panel, begin, end).repartition("date").groupBy("date", "stk_code").agg(*[F.max(finite(f)).alias(f) for f in factors])
     clipped = xs.winsorize(panel, factors)
     return ex.portfolio_exposure(longs, clipped, factors).select("date", "unit_id", *factors)
 
@@ -113,9 +114,9 @@ def side_by_side(*tables: DataFrame) -> DataFrame:
     return both.groupBy(*RESULT_KEY).agg(*[F.first(c, ignorenulls=True).alias(c) for c in both.columns if c not in RESULT_KEY])
 
 
-def run_factor(spark: SparkSession, base: str, store: str, kind: str, begin=None, end=None, units=None):
+def run_factor(spark: SparkSession, base: str, store: str, kind: str, begin=None, end=None, units=None, current: DataFrame | None = None):
     """Compute one factor table for a range and upsert it by (date, unit_id)."""
-    df = FRAMES[kind](spark, base, begin, end, units)
+    df = FRAMES[kind](spark, base, begin, end, units, current)
     return common.save_result(spark, df, TABLES[kind], RESULT_KEY, store=store)
 
 

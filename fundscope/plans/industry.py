@@ -30,12 +30,15 @@ def concentration_frame(spark: SparkSession, base: str, begin=None, end=None, un
     return ind.concentration(allocation_frame(spark, base, begin, end, units), ties=ties)
 
 
-def run_allocation(spark: SparkSession, base: str, store: str, begin=None, end=None, units=None) -> tuple[DataFrame, DataFrame]:
+def run_allocation(spark: SparkSession, base: str, store: str, begin=None, end=None, units=None,
+                   current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Compute the detail and concentration tables for a range and save both; returns the stored rows of
     the range and units. An industry that a fund has left since an earlier run goes."""
     group = ["date", "unit_id"]
     own = lambda df: between(df if units is None else df.join(units.select("unit_id").distinct(), "unit_id", "left_semi"), begin, end)
-    detail = own(common.save_result(spark, allocation_frame(spark, base, begin, end, units), DETAIL_TABLE, DETAIL_KEY, store, group))
+    if current is None:
+        current = common.current_holdings(spark, base, begin, end, units)
+    detail = own(common.save_result(spark, allocation_from(spark, base, current), DETAIL_TABLE, DETAIL_KEY, store, group))
     return detail, own(common.save_result(spark, ind.concentration(detail), CR_TABLE, CR_KEY, store, group))
 
 

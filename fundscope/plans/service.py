@@ -101,17 +101,19 @@ def dispatch(spark: SparkSession, base: str, store: str, factor_code: str, user_
     return _status(spark, factor_code, None, user_code, begin, end, n_units, None, False, message)
 
 
-def rerun(spark: SparkSession, base: str, store: str, begin, end, units: DataFrame | None = None) -> DataFrame:
+def rerun(spark: SparkSession, base: str, store: str, begin, end, units: DataFrame | None = None,
+          current: DataFrame | None = None) -> DataFrame:
     """Recompute the four factor tables and both industry tables for ``[begin, end]``.
 
     Stored rows dated in the range (of the given units, or all) are replaced by the
     recomputed ones, so rows that no longer arise disappear; rows outside the range
-    stay as they were.
+    stay as they were. ``current`` are the current holdings, if the caller has them.
     """
     begin, end = as_date(begin), as_date(end)
+    current = common.stored_holdings(spark, base, begin, end, units) if current is None else between(current, begin, end)
     scope = None if units is None else units.select("unit_id").distinct()
     jobs: dict[str, tuple[Callable[[], DataFrame], list[str]]] = {
-        fac.TABLES[k]: ((lambda k=k: fac.FRAMES[k](spark, base, begin, end, units)), fac.RESULT_KEY)
+        fac.TABLES[k]: ((lambda k=k: fac.FRAMES[k](spark, base, begin, end, units, current)), fac.RESULT_KEY)
         for k in ("basic", "tech", "value", "barra")}
 
     def stored_detail() -> DataFrame:
@@ -119,7 +121,7 @@ def rerun(spark: SparkSession, base: str, store: str, begin, end, units: DataFra
         return rows if scope is None else rows.join(scope, "unit_id", "left_semi")
 
     # the concentration job reads the detail that the job before it has saved
-    jobs[pi.DETAIL_TABLE] = ((lambda: pi.allocation_frame(spark, base, begin, end, units)), pi.DETAIL_KEY)
+    jobs[pi.DETAIL_TABLE] = ((lambda: pi.allocation_from(spark, base, current)), pi.DETAIL_KEY)
     jobs[pi.CR_TABLE] = ((lambda: ind.concentration(stored_detail())), pi.CR_KEY)
     status = []
     for table, (make, key) in jobs.items():
@@ -143,7 +145,8 @@ def fund_factor_rerun(spark: SparkSession, sf_dir: str, months: int = 3) -> Data
     """Rerun the last ``months`` of the holding span over tables first computed for the whole span."""
     store = new_work_dir(spark, "service")
     lo, hi = common.holding_span(spark, sf_dir)
+    current = common.stored_holdings(spark, sf_dir, lo, hi)
     for kind in ("basic", "tech", "value", "barra"):
-        fac.run_factor(spark, sf_dir, store, kind, lo, hi)
-    pi.run_allocation(spark, sf_dir, store, lo, hi)
-    return rerun(spark, sf_dir, store, max(lo, months_before(hi, months)), hi)
+        fac.run_factor(spark, sf_dir, store, kind, lo, hi, current=current)
+    pi.run_allocation(spark, sf_dir, store, lo, hi, current=current)
+    return rerun(spark, sf_dir, store, max(lo, months_before(hi, months)), hi, current=current)

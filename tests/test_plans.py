@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundscope.plans import credit, factors, forecast, holdings, income, industry, market, returns
+from fundscope.plans import common, credit, factors, forecast, holdings, income, industry, market, returns
 
 QUERIES = [
     industry.allocation_frame, industry.concentration_frame, industry.industry_concentration_first_ties,
@@ -60,3 +60,9 @@ def test_holdings_are_read_once_and_hashed(spark, sf, kind):
 @pytest.mark.parametrize("query", [market.stock_volatility, market.stock_turnover])
 def test_rolling_windows_sort_a_panel_once(spark, sf, query):
     assert plan_text(query(spark, sf)).count("Sort [") == 1
+
+
+def test_partitions_follow_the_holdings(spark, sf, monkeypatch):
+    rows = spark.read.parquet(f"{sf}/unit_holdings.parquet").count()
+    monkeypatch.setattr(common, "PART_ROWS", rows // 20)
+    assert common.current_holdings(spark, sf).select(F.spark_partition_id().alias("p")).agg(F.max("p")).first()[0] >= 15

@@ -85,3 +85,10 @@ def test_rerun_replaces_only_the_range(spark, sf, tmp_path):
     fresh = industry.allocation_frame(spark, sf, dt.date(2023, 3, 1), hi)
     rounded = lambda df: sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.select(*fresh.columns).collect())
     assert rounded(after.where(F.col("date") >= dt.date(2023, 3, 1))) == rounded(fresh)
+
+
+def test_rerun_works_out_holdings_once(spark, sf, tmp_path, monkeypatch):
+    calls, original = [], common.current_holdings
+    monkeypatch.setattr(common, "current_holdings", lambda *a, **k: calls.append(1) or original(*a, **k))
+    service.rerun(spark, sf, str(tmp_path), dt.date(2023, 3, 1), dt.date(2023, 3, 31))
+    assert len(calls) == 1
