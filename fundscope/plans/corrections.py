@@ -62,19 +62,23 @@ def changed_days(spark: SparkSession, base: str, kind: str, corrected: dict[str,
     return [panel[k] for k in sorted(hit) if panel[k] >= begin]
 
 
-def recompute(spark: SparkSession, base: str, store: str, corrected: dict[str, DataFrame], begin=None, end=None) -> dict[str, list[dt.date]]:
+def recompute(spark: SparkSession, base: str, store: str, corrected: dict[str, DataFrame], begin=None, end=None,
+              current: DataFrame | None = None) -> dict[str, list[dt.date]]:
     """Bring the basic, value and technical tables, filled for [begin, end], up to date after corrections; returns the days of each.
 
     Only months with such days are written, and market data is loaded from the same day as when the tables were
-    filled, so the result equals a full run. Running it twice changes nothing.
+    filled, so the result equals a full run. Running it twice changes nothing. ``current`` are the current holdings,
+    if the caller has them.
     """
     begin, end = common.holding_span(spark, base, begin, end)
+    if current is None:
+        current = common.stored_holdings(spark, base, begin, end)
     done = {}
     for kind in SOURCES:
         done[kind] = days = changed_days(spark, base, kind, corrected, begin, end)
         if days:
             dates = F.broadcast(spark.createDataFrame([(d,) for d in days], "date date"))
-            rows = factors.FRAMES[kind](spark, base, days[0], days[-1], since=factors.lookback(kind, begin))
+            rows = factors.FRAMES[kind](spark, base, days[0], days[-1], current=between(current, days[0], days[-1]), since=factors.lookback(kind, begin))
             table = KeyedTable(spark, f"{store}/{factors.TABLES[kind]}", key=factors.RESULT_KEY)
             table.upsert(rows.join(dates, "date", "left_semi"), dates)
     return done
