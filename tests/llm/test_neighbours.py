@@ -3,6 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from fundscope.llm import neighbours
 from fundscope.llm.neighbours import nearest
 
 
@@ -33,3 +34,27 @@ def test_recall_on_clusters(spark):
         near = np.argsort(-(vectors @ vectors[q]))
         hits += len({int(i) for i in near[near != q][:10]} & {r["vec_id"] for r in found if r["query_id"] == q})
     assert hits >= 0.9 * 800
+
+
+def test_rows_ranked_follow_the_table(spark, monkeypatch):
+    """Vectors without any clusters, which need the most leaves: five times as many make about five times the rows."""
+    made, candidates = [], neighbours.candidates
+    monkeypatch.setattr(neighbours, "candidates", lambda *given: made.append(candidates(*given)) or made[-1])
+    vectors = np.random.default_rng(3).normal(size=(10000, 16))
+    for size in (2000, 10000):
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:size])], "vec_id long, embedding array<double>")
+        found = nearest(frame, F.col("vec_id") % 20 == 0, 10, leaf=64).collect()
+        score = vectors[:size:20] @ vectors[:size].T
+        score[np.arange(size // 20), np.arange(0, size, 20)] = -np.inf
+        near = {(20 * q, int(i)) for q, best in enumerate(np.argsort(-score, axis=1)[:, :10]) for i in best}
+        assert len(near & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(near)
+    assert made[1].count() < 7 * made[0].count()
+
+
+def test_blocks_do_not_change_what_is_found(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(1500, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    search = lambda: {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest(frame, F.col("vec_id") % 20 == 0, 5, leaf=32).collect()}
+    whole = search()
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 5000)
+    assert len(whole) == 375 and search() == whole
